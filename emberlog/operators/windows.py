@@ -266,6 +266,37 @@ def feature_payloads(hot: DataFrame, created_at_ms: Column, seconds: int = 300,
     full = (base.join(_latency_percentiles(hw), KEYS, "left")
             .join(_body_percentile(hw), KEYS, "left")
             .join(representative_traces(hot, seconds, traces), KEYS, "left"))
+    return assemble_payload(full, created_at_ms, seconds)
+
+
+def stream_window_aggregates(traces: int = 50) -> list[Column]:
+    """The window features as aggregates a streaming query can keep in state:
+    exact distinct counts as set sizes, nearest-rank percentiles with
+    ``percentile_disc`` and the representative traces as a sorted list."""
+    exc = F.when(F.col("f_exception_type") != "", F.col("f_exception_type"))
+    pct = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY _lat)").alias(name)
+           for name, p in LATENCY_PS.items()]
+    first = F.slice(F.array_sort(F.collect_list(
+        F.when(F.col("trace_id").isNotNull(), F.struct("event_time", "trace_id")))), 1, traces)
+    return [*volume_aggs(),
+            F.size(F.collect_set("trace_id")).cast("bigint").alias("trace_count_distinct"),
+            F.size(F.collect_set(exc)).cast("int").alias("exception_type_cardinality"),
+            *rate_aggs(), *latency_mean_agg(), *gc_aggs(), *dependency_aggs(), *entropy_aggs(),
+            *body_mean_agg(), *category_aggs(), *flag_aggs(), *pct,
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _body)")
+            .alias("log_body_size_p95_bytes"),
+            F.transform(first, lambda x: x["trace_id"]).alias("representative_trace_ids")]
+
+
+def with_samples(hot: DataFrame) -> DataFrame:
+    """Add the latency and body-size samples the percentiles read."""
+    return hot.withColumn("_lat", latency_sample()).withColumn(
+        "_body", body_size_sample().cast("double"))
+
+
+def assemble_payload(full: DataFrame, created_at_ms: Column, seconds: int = 300) -> DataFrame:
+    """Nest window aggregates (one row per service and window_start) into the
+    payload schema."""
     n = F.col("event_count")
     return full.select(
         F.lit(SCHEMA_VERSION).alias("schema_version"),
