@@ -21,6 +21,11 @@ def try_cast(c: Column | str, to: str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).try_cast(to)
 
 
+def int_div(c: Column, n: int) -> Column:
+    """Exact floor division of a long (no detour through double)."""
+    return F.floor(c.cast("decimal(38,0)") / F.lit(n).cast("decimal(38,0)")).cast("bigint")
+
+
 def path(*keys: str) -> str:
     """A variant path; keys containing dots are literal keys, not nesting."""
     out = "$"

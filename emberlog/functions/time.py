@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberlog.functions.json import try_cast
+from emberlog.functions.json import int_div, try_cast
 
 # A full ISO-8601 instant: date, "T", time with seconds, optional fraction of
 # up to nine digits, then "Z" or an offset.
@@ -53,7 +53,7 @@ def event_time(ts_text: Column, fallback: Column) -> Column:
     iso_like = ts_text.contains("T") | ts_text.contains("-")
     as_long = F.when(ts_text.rlike(INTEGER_TEXT), try_cast(ts_text, "bigint"))
     millis = (F.when(iso_like, F.unix_millis(parse_iso_instant(ts_text)))
-              .when(as_long > F.lit(NANOS_ABOVE), F.floor(as_long / F.lit(1_000_000)).cast("bigint"))
+              .when(as_long > F.lit(NANOS_ABOVE), int_div(as_long, 1_000_000))
               .otherwise(as_long))
     return F.coalesce(F.timestamp_millis(millis),
                       F.timestamp_millis(F.unix_millis(fallback)))

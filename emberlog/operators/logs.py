@@ -119,7 +119,9 @@ def unexpired(df: DataFrame, ts_col: str, now: Column, ttl_seconds: int) -> Data
 
 # ------------------------------------------------------------ context
 
-CONTEXT_ORDER = [F.desc("timestamp"), F.asc("trace_id"), F.asc("span_id"), F.asc("body")]
+def context_order() -> list[Column]:
+    """Newest first; ties by trace id, span id and body."""
+    return [F.desc("timestamp"), F.asc("trace_id"), F.asc("span_id"), F.asc("body")]
 
 
 def window_buckets(logs: DataFrame, seconds: int = 300) -> DataFrame:
@@ -142,7 +144,7 @@ def recent_logs(logs: DataFrame, seconds: int = 300, limit: int = 100,
     if windows is not None:
         bucketed = bucketed.join(windows.select("service_name", "window_start"),
                                  ["service_name", "window_start"], "inner")
-    order = Window.partitionBy("service_name", "window_start").orderBy(*CONTEXT_ORDER)
+    order = Window.partitionBy("service_name", "window_start").orderBy(*context_order())
     return (bucketed.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= limit))
 

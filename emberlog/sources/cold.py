@@ -28,7 +28,7 @@ def staging_timestamp(x: Column) -> Column:
     ns = F.when(J.is_integer(x), F.try_variant_get(x, "$", "bigint")).when(
         t.rlike(J.INTEGER_TEXT), J.try_cast(t, "bigint"))
     return F.coalesce(TM.parse_spaced_utc(t), TM.parse_iso_instant(t),
-                      F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("bigint")))
+                      F.timestamp_micros(J.int_div(ns, 1000)))
 
 
 def _text_or_empty(v: Column, key: str) -> Column:

@@ -91,36 +91,46 @@ def compact_day(spark: SparkSession, path: str, day: str, staging_root: str) ->
 
 
 def expire_table(spark: SparkSession, path: str, ts_col: str, now: datetime,
-                 ttl_seconds: int, partition_col: str = "day") -> None:
+                 ttl_seconds: int, staging_root: str, partition_col: str = "day") -> None:
     """Delete expired rows of a day-partitioned table.
 
-    Partitions holding any expired row are rewritten with only their
-    unexpired rows; partitions that empty out are removed.
+    Each day holding an expired row is replaced, with a static-partition
+    INSERT OVERWRITE, by its unexpired rows (staged first, since a job cannot
+    overwrite what it reads); a day with no unexpired row is left empty and
+    Spark removes it. Other days are not touched.
     """
     table = spark.read.parquet(path)
     now_col = F.lit(now).cast("timestamp")
     expired = F.col(ts_col) + F.make_dt_interval(secs=F.lit(ttl_seconds)) <= now_col
-    touched = table.where(expired).select(partition_col).distinct()
-    keep = table.join(touched, partition_col, "left_semi").where(~expired)
-    (keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "zstd").partitionBy(*_partitions(table, partition_col))
-     .parquet(path))
-    _drop_emptied(spark, path, table, touched, keep, partition_col)
+    touched = sorted(str(r[0]) for r in
+                     table.where(expired).select(partition_col).distinct().collect())
+    if not touched:
+        return
+    parts = _partitions(table, partition_col)
+    staging = f"{staging_root.rstrip('/')}/expire-{uuid.uuid4().hex[:8]}"
+    keep = table.where(F.col(partition_col).cast("string").isin(touched) & ~expired)
+    keep.write.mode("overwrite").option("compression", "zstd").partitionBy(*parts).parquet(staging)
+    data_cols = [c for c in table.columns if c not in parts]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+    name = f"expire_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY "
+              f"({', '.join(parts)}) LOCATION '{path}'")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.read.parquet(staging).createOrReplaceTempView(f"{name}_keep")
+        rest = [c for c in parts if c != partition_col]
+        spec = ", ".join([f"{partition_col} = '{{day}}'"] + rest)
+        select = ", ".join(f"`{c}`" for c in data_cols + rest)
+        for day in touched:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec.format(day=day)}) "
+                      f"SELECT {select} FROM {name}_keep WHERE {partition_col} = '{day}'")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_keep")
 
 
 def _partitions(table: DataFrame, first: str) -> list[str]:
-    return [first] + [c for c in LOG_PARTITIONS if c in table.columns and c != first]
-
-
-def _drop_emptied(spark: SparkSession, path: str, table: DataFrame, touched: DataFrame,
-                  keep: DataFrame, partition_col: str) -> None:
-    """Remove partition folders whose every row expired."""
-    emptied = touched.join(keep.select(partition_col).distinct(), partition_col, "left_anti")
-    names = [r[partition_col] for r in emptied.collect()]
-    if not names:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name in names:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition_col}={name}")
-        folder.getFileSystem(conf).delete(folder, True)
+    return [first] + [c for c in LOG_PARTITIONS + ["batch"] if c in table.columns and c != first]

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emberlog.operators.windows import CONTEXT_TYPE
 
-PAYLOAD_SCHEMA = T._parse_datatype_string(
+PAYLOAD_SCHEMA = (
     "schema_version string, payload_id string, service_name string, "
     "window_start_epoch_ms bigint, window_end_epoch_ms bigint, window_duration_sec int, "
     "volume_features struct<event_count:bigint,error_count:bigint,warn_count:bigint,"
