@@ -147,7 +147,8 @@ _COUNTER_GROWTH_SQL = """
 WITH c AS (
   SELECT metric, list_sort(map_entries(labels)) AS series, ts, value, any_value(labels) AS labels
   FROM metric_samples
-  WHERE (suffix(metric, '_total') OR metric = 'bus_committed_offset') AND NOT isnan(value)
+  WHERE (suffix(metric, '_total') OR metric = 'bus_committed_offset')
+    AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'
   GROUP BY metric, series, ts, value),
 d AS (
   SELECT *, CASE WHEN lag(value) OVER w IS NULL THEN 0.0
