@@ -29,8 +29,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Parsing JSON and matching text rules is CPU-bound per row, so a table
+    stored as a few large row groups would otherwise run on a few tasks.
+    Large inputs already split into many partitions are left alone, so this
+    adds a round-robin shuffle only where the input is under-partitioned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its known columns."""
     df = spark.read.parquet(table_path(root, name))
     cols = COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    return spread(df.select(*cols) if cols else df)
