@@ -8,7 +8,7 @@ a key holding a value of the wrong type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
@@ -109,6 +109,26 @@ def to_int(x: Column) -> Column:
                   .cast("bigint")))
 
 
+def parse_once(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
+    """Add the parsed VARIANT ``name`` and the first character ``<name>_lead``
+    of ``text_col``.
+
+    Filters on a parsed value would otherwise be pushed below the parse and
+    evaluate it a second time (Catalyst inlines the expression into the
+    pushed condition). Producing the parse through a one-row generator keeps
+    filters above it, so each value is parsed exactly once.
+    """
+    parsed = F.struct(F.try_parse_json(text_col).alias(name),
+                      first_char(F.col(text_col)).alias(f"{name}_lead"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add expensive columns through a one-row generator, so filters on them
+    stay above and do not re-evaluate the expressions."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def first_char(raw: Column) -> Column:
     """First non-blank character of a JSON text, to tell objects from arrays
     without walking the parsed value."""

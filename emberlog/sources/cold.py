@@ -39,16 +39,16 @@ def decode_cold_records(records: DataFrame, block_size: int = 100_000) -> DataFr
     """Staging rows for every record, with ``broken`` marking the ones that are
     not a JSON object with a readable timestamp, and ``block`` numbering the
     consumer block of the record within its partition."""
-    doc = F.try_parse_json("record_value")
-    staged = records.select("topic_partition", "record_offset", "record_ts",
-                            doc.alias("v"), J.first_char(F.col("record_value")).alias("_lead"))
+    staged = J.parse_once(records.select("topic_partition", "record_offset", "record_ts",
+                                         "record_value"), "record_value").drop("record_value")
     v = F.col("v")
-    ts = staging_timestamp(J.get(v, "timestamp"))
+    staged = J.compute_once(staged, _ts=F.when(F.col("v_lead") == "{",
+                                                staging_timestamp(J.get(v, "timestamp"))))
     anomalous = J.get(v, "is_anomalous")
     out = staged.select(
         "topic_partition", "record_offset", "record_ts",
         F.floor(F.col("record_offset") / F.lit(block_size)).cast("bigint").alias("block"),
-        F.when(F.col("_lead") == "{", ts).alias("timestamp"),
+        F.col("_ts").alias("timestamp"),
         *[_text_or_empty(v, k).alias(k) for k in
           ["trace_id", "span_id", "service_name", "severity", "body", "ml_features"]],
         (J.is_true(anomalous) | F.coalesce(J.is_number(anomalous)

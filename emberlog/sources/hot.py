@@ -37,11 +37,9 @@ def decode_hot_records(records: DataFrame) -> DataFrame:
     ``fell_back``; the event's identity, severity, flags and reason;
     ``has_ml_features``; and the feature fields as ``f_<name>``.
     """
-    doc = F.try_parse_json("record_value")
-    staged = records.select(
-        "topic_partition", "record_offset", "record_ts", "record_key",
-        doc.alias("v"), J.first_char(F.col("record_value")).alias("_lead"))
-    staged = staged.where(F.col("v").isNotNull() & (F.col("_lead") == "{"))
+    staged = J.parse_once(records.select("topic_partition", "record_offset", "record_ts",
+                                         "record_value"), "record_value").drop("record_value")
+    staged = staged.where(F.col("v").isNotNull() & (F.col("v_lead") == "{"))
     v = F.col("v")
     ts_text = J.text(J.get(v, "timestamp"))
     mf = J.get(v, "ml_features")

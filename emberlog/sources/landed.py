@@ -21,13 +21,13 @@ def explode_events(lines: DataFrame) -> DataFrame:
     ``parsed`` false and a NULL event. The parsed event is the VARIANT column
     ``ev``; all other input columns are kept.
     """
-    doc = F.try_parse_json("raw")
-    lead = J.first_char(F.col("raw"))
+    staged = J.parse_once(lines, "raw", "_doc")
+    doc, lead = F.col("_doc"), F.col("_doc_lead")
     kind = (F.when(doc.isNull(), F.lit("bad"))
             .when(lead == "{", F.lit("object"))
             .when(lead == "[", F.lit("array"))
             .otherwise(F.lit("bad")))
-    staged = lines.withColumn("_doc", doc).withColumn("_kind", kind)
+    staged = staged.withColumn("_kind", kind).drop("_doc_lead")
     elements = (F.when(F.col("_kind") == "object", F.array(F.col("_doc")))
                 .when(F.col("_kind") == "array", F.try_variant_get("_doc", "$", "array<variant>"))
                 .otherwise(F.array(F.lit(None).cast("variant"))))
