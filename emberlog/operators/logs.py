@@ -184,18 +184,3 @@ def context_join(payloads: DataFrame, logs: DataFrame | None, seconds: int = 300
     out = base.join(ctx, ["service_name", "window_start_epoch_ms"], "left")
     out = out.withColumn("historical_context", F.coalesce("historical_context", empty))
     return out.select(*payloads.columns) if "historical_context" in payloads.columns else out
-
-
-def read_logs_if_present(spark, path: str | None) -> DataFrame | None:
-    """The logs table at ``path``, or None when there is none (yet)."""
-    if not path:
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # an empty folder has no schema yet
-        return None

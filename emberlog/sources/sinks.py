@@ -66,9 +66,22 @@ def write_logs(logs: DataFrame, path: str, mode: str = "append") -> None:
     _log_writer(logs_layout(logs)).mode(mode).parquet(path)
 
 
+LOG_DATA_SCHEMA = ("timestamp timestamp, trace_id string, span_id string, severity string, "
+                   "body string, ml_features string, is_anomalous boolean, anomaly_reason string, "
+                   "aggregator_received_at timestamp, inserted_at timestamp")
+
+
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The logs table; filters on day, service, trace or span push down."""
-    return spark.read.parquet(path)
+    """The logs table; filters on day, service, trace or span push down.
+
+    Partition columns are read as text (no type guessing from folder
+    names; a ``batch`` level below them is discovered as well), and the
+    empty service name, which a partition folder cannot
+    hold, reads back as ''.
+    """
+    schema = LOG_DATA_SCHEMA + ", day string, service_name string"
+    df = spark.read.schema(schema).parquet(path)
+    return df.withColumn("service_name", F.coalesce("service_name", F.lit("")))
 
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:
@@ -134,3 +147,11 @@ def expire_table(spark: SparkSession, path: str, ts_col: str, now: datetime,
 
 def _partitions(table: DataFrame, first: str) -> list[str]:
     return [first] + [c for c in LOG_PARTITIONS + ["batch"] if c in table.columns and c != first]
+
+
+def path_exists(spark: SparkSession, path: str | None) -> bool:
+    if not path:
+        return False
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

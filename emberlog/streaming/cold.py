@@ -20,6 +20,9 @@ from emberlog.sources import cold as C
 from emberlog.sources import sinks as S
 
 RED_KEYS = ["window_start", "service_name"]
+RED_SCHEMA = ("window_start timestamp, service_name string, total_requests bigint, "
+              "error_count bigint, avg_latency_ms double, p95_latency_ms double, "
+              "p99_latency_ms double, day string")
 
 
 def write_log_batch(logs: DataFrame, logs_path: str, batch_id: int) -> None:
@@ -39,11 +42,13 @@ def refresh_red(spark: SparkSession, touched: DataFrame, logs_path: str, red_pat
     """
     touched = touched.withColumn("day", F.date_format("window_start", "yyyy-MM-dd")).persist()
     pairs = touched.select("day", "service_name").distinct()
-    logs = S.read_logs(spark, logs_path).join(pairs, ["day", "service_name"], "left_semi")
+    logs = S.read_logs(spark, logs_path).join(pairs, ["day", "service_name"],
+                                                             "left_semi")
     rows = L.red_inputs(logs).withColumn("window_start", F.date_trunc("minute", "timestamp"))
     rows = rows.join(touched.select(*RED_KEYS), RED_KEYS, "left_semi").drop("window_start")
     fresh = L.red_metrics(rows)
-    existing = L.read_logs_if_present(spark, red_path)
+    existing = (spark.read.schema(RED_SCHEMA).parquet(red_path)
+                if S.path_exists(spark, red_path) else None)
     days = touched.select("day").distinct()
     if existing is not None:
         keep = (existing.join(days, "day", "left_semi")
