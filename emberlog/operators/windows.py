@@ -36,7 +36,7 @@ def _avg_or_zero(values: Column) -> Column:
     return F.coalesce(F.avg(values), F.lit(0.0))
 
 
-def latency_sample(df_cols=None) -> Column:
+def latency_sample() -> Column:
     """Span duration when positive, else the latency; only positive samples count."""
     s = F.when(F.col("f_span_duration_ms") > 0, F.col("f_span_duration_ms")) \
         .otherwise(F.col("f_latency_ms"))
@@ -186,6 +186,24 @@ def _body_percentile(hot_w: DataFrame) -> DataFrame:
     return P.nearest_rank(samples, KEYS, "b", {"log_body_size_p95_bytes": 0.95})
 
 
+def _sample_percentiles(hot_w: DataFrame) -> DataFrame:
+    """Latency p50/p95/p99 and body-size p95 from one rank pipeline: both
+    sample kinds are ranked together, keyed by a tag, so the events are read
+    once for all percentiles."""
+    tagged = hot_w.select(*KEYS, F.explode(F.array(
+        F.struct(F.lit("lat").alias("tag"), latency_sample().cast("double").alias("x")),
+        F.struct(F.lit("body").alias("tag"), body_size_sample().cast("double").alias("x"))))
+        .alias("_s")).select(*KEYS, "_s.tag", "_s.x")
+    ranked = P.nearest_rank(tagged, [*KEYS, "tag"], "x", {"p50": 0.50, "p95": 0.95, "p99": 0.99})
+
+    def pick(tag: str, col: str, name: str) -> Column:
+        return F.max(F.when(F.col("tag") == tag, F.col(col))).alias(name)
+
+    return ranked.groupBy(*KEYS).agg(
+        pick("lat", "p50", "latency_p50_ms"), pick("lat", "p95", "latency_p95_ms"),
+        pick("lat", "p99", "latency_p99_ms"), pick("body", "p95", "log_body_size_p95_bytes"))
+
+
 def _zero(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0.0)).alias(name)
 
@@ -263,8 +281,7 @@ def feature_payloads(hot: DataFrame, created_at_ms: Column, seconds: int = 300,
         base = error_velocity(base, seconds)
     else:
         base = base.join(velocity.select(*KEYS, "error_velocity"), KEYS, "left")
-    full = (base.join(_latency_percentiles(hw), KEYS, "left")
-            .join(_body_percentile(hw), KEYS, "left")
+    full = (base.join(_sample_percentiles(hw), KEYS, "left")
             .join(representative_traces(hot, seconds, traces), KEYS, "left"))
     return assemble_payload(full, created_at_ms, seconds)
 
