@@ -123,6 +123,18 @@ def parse_once(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
     return df.select("*", F.inline(F.array(parsed)))
 
 
+def as_sent(v: Column, raw: Column, jpath: Column, *keys: str) -> Column:
+    """A field's text as sent: strings unquoted; numbers, objects and arrays
+    as their JSON text in the order sent. Non-string values are read back
+    from the raw text at ``jpath`` (``$`` or ``$[i]`` for an array element);
+    they are rare, so the raw text is only re-read for them."""
+    x = get(v, *keys)
+    path = F.concat(jpath, F.lit("." + ".".join(keys)))
+    return (F.when(is_string(x), text(x))
+            .when(x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(False)),
+                  F.call_function("get_json_object", raw, path)))
+
+
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive columns through a one-row generator, so filters on them
     stay above and do not re-evaluate the expressions."""

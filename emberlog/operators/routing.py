@@ -79,5 +79,6 @@ def with_routes(events: DataFrame) -> DataFrame:
 
 
 def as_given(field: str) -> Column:
-    """A top-level field of the raw event as sent (NULL when absent or null)."""
-    return J.text(J.get(F.col("ev"), field))
+    """A top-level field of the raw event as sent (NULL when absent or null).
+    Needs ``ev``, ``raw`` and ``_jpath`` (the event's path in ``raw``)."""
+    return J.as_sent(F.col("ev"), F.col("raw"), F.col("_jpath"), field)

@@ -51,10 +51,11 @@ def otlp_events(exports: DataFrame) -> DataFrame:
                 ":", "export_id", F.col("resource_index").cast("string"),
                 F.col("scope_index").cast("string"), F.col("record_index").cast("string")))
             .withColumn("parsed", F.lit(True))
-            .withColumn("raw", F.to_json("ev")))
+            .withColumn("raw", F.to_json("ev"))
+            .withColumn("_jpath", F.lit("$")))
 
 
-EVENT_COLUMNS = ["source", "source_ref", "received_at", "raw", "parsed", "ev"]
+EVENT_COLUMNS = ["source", "source_ref", "received_at", "raw", "parsed", "ev", "_jpath"]
 
 
 def all_events(lines: DataFrame, exports: DataFrame | None) -> DataFrame:
@@ -113,10 +114,10 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
     nested = J.string_or_null(J.get(v, "service", "name"))
     json_part = ev.select(
         F.lit("json").alias("source"),
-        J.text(J.get(v, "trace_id")).alias("trace_id"), J.text(J.get(v, "span_id")).alias("span_id"),
+        as_given("trace_id").alias("trace_id"), as_given("span_id").alias("span_id"),
         F.coalesce(flat, nested).alias("service_name"),
-        J.text(J.get(v, "severity")).alias("severity"), J.text(J.get(v, "body")).alias("body"),
-        J.text(J.get(v, "timestamp")).alias("timestamp"))
+        as_given("severity").alias("severity"), as_given("body").alias("body"),
+        as_given("timestamp").alias("timestamp"))
     otlp = flatten_exports(read_table(spark, root, "otlp_exports")).select(
         F.lit("otlp").alias("source"), "trace_id", "span_id", "service_name", "severity", "body",
         F.col("timestamp_ns").cast("string").alias("timestamp"))
