@@ -99,7 +99,7 @@ def test_representative_traces_keep_duplicates_and_order(spark):
     rows.append(hot_record(0, "2024-01-01T00:00:00Z", features=MF))
     ids = W.representative_traces(hot(spark, rows)).collect()[0].representative_trace_ids
     assert len(ids) == 50
-    assert ids[0] == ids[1] == f"{59:032x}" or ids[0] == f"{0:032x}"
+    assert ids[:2] == [f"{0:032x}", f"{59:032x}"]
 
 
 def test_category_shares_count_events_without_features(spark):
@@ -138,7 +138,8 @@ def test_percentiles_match_brute_force(spark):
     data = []
     for g in range(6):
         n = rnd.choice([1, 2, 5, 37, 200])
-        data += [(g, float(rnd.choice([0, 1, 2, rnd.randint(0, 1000)]))) for _ in range(n)]
+        data += [(g, float(rnd.choice([0, 1, 2, rnd.randint(0, 1000),
+                                       round(rnd.uniform(-50, 50000), 3)]))) for _ in range(n)]
     df = spark.createDataFrame(data, "g int, v double")
     ps = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     near = {r.g: r for r in P.nearest_rank(df, ["g"], "v", ps).collect()}
