@@ -68,6 +68,7 @@ class ServiceRates:
     def __init__(self, folder: str, keep: int = 3):
         self.folder = folder.rstrip("/")
         self.keep = keep
+        self.written: list[int] = []
 
     def load(self, spark: SparkSession, batch_id: int) -> DataFrame:
         versions = [v for v in list_versions(spark, self.folder) if v < batch_id]
@@ -96,6 +97,10 @@ class ServiceRates:
         state = prev.join(latest.select("service_name"), "service_name", "left_anti") \
             .unionByName(latest)
         state.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
-        old = [v for v in list_versions(spark, self.folder) if v < batch_id][:-self.keep]
+        self.written.append(batch_id)
+        # Drop older versions this job instance wrote itself; the newest few
+        # stay for replays.
+        old = sorted(v for v in self.written if v < batch_id)[:-self.keep]
         remove_versions(spark, self.folder, old)
+        self.written = [v for v in self.written if v not in old]
         return out
