@@ -284,3 +284,23 @@ def route_output_retention(spark: SparkSession, root: str, now: datetime | None
     return routed.groupBy("route", F.date_trunc("hour", "received_at").alias("hour")).agg(
         F.sum(F.when(kept, 1).otherwise(0)).cast("bigint").alias("kept_rows"),
         F.sum(F.when(kept, 0).otherwise(1)).cast("bigint").alias("expired_rows"))
+
+
+def dlq_repairable_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-letter events whose trace or span id would pass validation after
+    trimming surrounding white space, per reason and service: the share of
+    the dead-letter volume a replay with id repair would recover."""
+    from emberlog.operators.validate import SPAN_ID, TRACE_ID
+
+    out = enrich(landed_events(_landed(spark, root)), clock()).where("is_invalid")
+    trace = F.trim(as_given("trace_id"))
+    span = F.trim(as_given("span_id"))
+    fixed = (F.when(F.col("invalid_reason") == "malformed_trace_id",
+                    F.coalesce(trace.rlike(TRACE_ID), F.lit(False))
+                    & (span.isNull() | F.coalesce(span.rlike(SPAN_ID), F.lit(False))))
+             .when(F.col("invalid_reason") == "malformed_span_id",
+                   F.coalesce(span.rlike(SPAN_ID), F.lit(False)))
+             .otherwise(F.lit(False)))
+    return out.groupBy("invalid_reason", "service_name").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(fixed, 1).otherwise(0)).cast("bigint").alias("repairable"))

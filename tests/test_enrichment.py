@@ -166,3 +166,20 @@ def test_sampling_is_deterministic(spark):
     assert a == b
     share = a.count("sampled_metric") / len(a)
     assert 0.03 < share < 0.2
+
+
+def test_dlq_repairable_ids(spark, tmp_path):
+    import pandas as pd
+
+    from emberlog.plans.ingest import dlq_repairable_ids
+
+    docs = [event(trace_id=" " + TRACE), event(trace_id="xyz"), event(span_id=SPAN + " "),
+            event(trace_id=...)]
+    df = lines(spark, docs).toPandas()
+    root = tmp_path / "tables"
+    root.mkdir()
+    spark.createDataFrame(pd.DataFrame(df)).write.parquet(str(root / "landed_json.parquet"))
+    got = {(r.invalid_reason, r.events, r.repairable)
+           for r in dlq_repairable_ids(spark, str(root)).collect()}
+    assert got == {("malformed_trace_id", 2, 1), ("malformed_span_id", 1, 1),
+                   ("missing_trace_id", 1, 0)}
