@@ -181,3 +181,41 @@ def late_event_drops(spark: SparkSession, root: str) -> DataFrame:
     return late.groupBy("service_name").agg(
         F.count(F.lit(1)).alias("late_events"),
         F.max(F.col("watermark") - F.col("event_time_ms")).cast("bigint").alias("max_lateness_ms"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) for the one-minute counters, used by the tests.
+ALERT_COUNTERS_1M_SQL = r"""
+WITH r AS (
+  SELECT record_ts, record_value AS j FROM hot_records
+  WHERE json_valid(record_value) AND json_type(record_value) = 'OBJECT'),
+t AS (
+  SELECT *, CASE WHEN json_type(j, '$.timestamp') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+                 THEN json_extract_string(j, '$.timestamp') END AS ts FROM r),
+e AS (
+  SELECT *,
+    coalesce(
+      CASE WHEN contains(ts, 'T') OR contains(ts, '-') THEN
+             CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+                  THEN epoch_ms(try_cast(regexp_replace(ts, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)) END
+           WHEN regexp_full_match(ts, '[+-]?[0-9]+') THEN
+             CASE WHEN try_cast(ts AS BIGINT) > 1000000000000000 THEN try_cast(ts AS BIGINT) // 1000000
+                  ELSE try_cast(ts AS BIGINT) END END,
+      epoch_ms(record_ts)) AS et,
+    CASE WHEN json_type(j, '$.service_name') = 'VARCHAR'
+         THEN json_extract_string(j, '$.service_name') ELSE 'unknown' END AS service_name,
+    coalesce(upper(json_extract_string(j, '$.severity')) IN ('ERROR', 'CRITICAL', 'FATAL'), false) AS is_err,
+    coalesce(json_type(j, '$.is_security_flag') = 'BOOLEAN'
+             AND json_extract_string(j, '$.is_security_flag') = 'true', false) AS sec,
+    coalesce(json_type(j, '$.ml_features.connection_failure') = 'BOOLEAN'
+             AND json_extract_string(j, '$.ml_features.connection_failure') = 'true', false) AS conn,
+    coalesce(json_type(j, '$.ml_features.has_gc_event') = 'BOOLEAN'
+             AND json_extract_string(j, '$.ml_features.has_gc_event') = 'true', false) AS gc
+  FROM t)
+SELECT service_name, (et // 60000) * 60000 AS window_start, (et // 60000) * 60000 + 60000 AS window_end,
+       count(*) AS n, CAST(sum(is_err::INT) AS BIGINT) AS errors,
+       CAST(sum(sec::INT) AS BIGINT) AS security_events,
+       CAST(sum(conn::INT) AS BIGINT) AS connection_failures, CAST(sum(gc::INT) AS BIGINT) AS gc_events,
+       sum(is_err::INT) / count(*) AS error_rate
+FROM e GROUP BY service_name, window_start, window_end
+"""

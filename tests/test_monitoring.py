@@ -1,4 +1,4 @@
-"""Monitoring and notification reports against their DuckDB reference SQL,
+"""Monitoring, notification and alert-counter reports against their DuckDB reference SQL,
 plus literal cases for counters, gauges and notices."""
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from emberlog.operators import metrics as M
 from emberlog.operators import notify as N
+from emberlog.plans import hot as HOT
 from emberlog.plans import monitoring as MON
 
-TABLES = ["fired_alerts", "metric_samples"]
+TABLES = ["fired_alerts", "metric_samples", "hot_records"]
 
 
 def duck(root):
@@ -63,11 +64,13 @@ def duck_rows(con, sql):
     ("select_series", MON.SELECT_SERIES_SQL),
     ("counter_increase_1h", MON.COUNTER_INCREASE_1H_SQL),
     ("counter_rate_1m", MON.COUNTER_RATE_1M_SQL),
+    ("alert_counters_1m", HOT.ALERT_COUNTERS_1M_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_report_matches_reference_sql(spark, data_dir, name, sql, scale):
     root = os.path.join(data_dir, scale)
-    got = spark_rows(getattr(MON, name)(spark, root))
+    report = getattr(MON, name, None) or getattr(HOT, name)
+    got = spark_rows(report(spark, root))
     want = duck_rows(duck(root), sql)
     assert len(got) == len(want)
     assert got == want
