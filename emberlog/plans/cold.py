@@ -134,3 +134,41 @@ def trace_timeline(spark: SparkSession, root: str) -> DataFrame:
         F.min("_ms").alias("first_ms"), F.max("_ms").alias("last_ms"),
         F.array_sort(F.collect_set("service_name")).alias("services"),
         F.max(is_error(F.col("severity"))).alias("has_error"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) for the one-minute RED rollup of the stored logs, used by the tests.
+RED_METRICS_1M_SQL = r"""
+WITH r AS (
+  SELECT record_value AS j FROM cold_records
+  WHERE json_valid(record_value) AND json_type(record_value) = 'OBJECT'),
+t AS (
+  SELECT *, json_type(j, '$.timestamp') AS tt, json_extract_string(j, '$.timestamp') AS ts FROM r),
+e AS (
+  SELECT *,
+    CASE WHEN tt = 'VARCHAR' AND regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+           THEN try_cast(regexp_replace(ts, '(\.[0-9]{6})[0-9]+', '\1') || '+00:00' AS TIMESTAMPTZ)
+         WHEN tt = 'VARCHAR' AND regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+           THEN try_cast(regexp_replace(ts, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
+         WHEN tt IN ('BIGINT', 'UBIGINT') OR (tt = 'VARCHAR' AND regexp_full_match(ts, '[+-]?[0-9]+'))
+           THEN CAST(make_timestamp(try_cast(ts AS BIGINT) // 1000) AS TIMESTAMPTZ)
+    END AS event_ts,
+    coalesce(json_extract_string(j, '$.service_name'), '') AS sn,
+    coalesce(json_extract_string(j, '$.severity'), '') AS severity,
+    json_extract_string(j, '$.ml_features') AS mf
+  FROM t),
+l AS (
+  SELECT date_trunc('minute', event_ts) AS window_start,
+    CASE WHEN starts_with(sn, '{') AND json_valid(sn) AND json_type(sn, '$.name') = 'VARCHAR'
+              AND json_extract_string(sn, '$.name') <> '' THEN json_extract_string(sn, '$.name')
+         ELSE sn END AS service_name,
+    severity,
+    CASE WHEN json_valid(mf) AND json_type(mf, '$.latency_ms') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(mf, '$.latency_ms') AS DOUBLE) ELSE 0.0 END AS latency_ms
+  FROM e WHERE event_ts IS NOT NULL)
+SELECT window_start, service_name, count(*) AS total_requests,
+       CAST(sum(CASE WHEN severity IN ('ERROR', 'CRITICAL', 'FATAL') THEN 1 ELSE 0 END) AS BIGINT) AS error_count,
+       avg(latency_ms) AS avg_latency_ms, quantile_cont(latency_ms, 0.95) AS p95_latency_ms,
+       quantile_cont(latency_ms, 0.99) AS p99_latency_ms
+FROM l GROUP BY window_start, service_name
+"""

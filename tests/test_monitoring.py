@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from emberlog.operators import metrics as M
 from emberlog.operators import notify as N
+from emberlog.plans import cold as COLD
 from emberlog.plans import hot as HOT
 from emberlog.plans import monitoring as MON
 
-TABLES = ["fired_alerts", "metric_samples", "hot_records"]
+TABLES = ["fired_alerts", "metric_samples", "hot_records", "cold_records"]
 
 
 def duck(root):
@@ -65,11 +66,12 @@ def duck_rows(con, sql):
     ("counter_increase_1h", MON.COUNTER_INCREASE_1H_SQL),
     ("counter_rate_1m", MON.COUNTER_RATE_1M_SQL),
     ("alert_counters_1m", HOT.ALERT_COUNTERS_1M_SQL),
+    ("red_metrics_1m", COLD.RED_METRICS_1M_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_report_matches_reference_sql(spark, data_dir, name, sql, scale):
     root = os.path.join(data_dir, scale)
-    report = getattr(MON, name, None) or getattr(HOT, name)
+    report = getattr(MON, name, None) or getattr(HOT, name, None) or getattr(COLD, name)
     got = spark_rows(report(spark, root))
     want = duck_rows(duck(root), sql)
     assert len(got) == len(want)
