@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.llm import inner_products, language, mixing, packing, simhash, surrogates, token_files, vector_graph
+from emberlog.llm import inner_products, language, mixing, packing, repeats, simhash, surrogates, token_files, vector_graph
 from emberlog.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,3 +83,9 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data and secrets replaced, and how many were."""
     return surrogates.with_surrogates(documents(spark, root, "*"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur earlier."""
+    left = repeats.without_repeats(documents(spark, root, "doc_id", "text"), length=100)
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -92,7 +92,9 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     block, which mask), packed by bucket, not as rows.
     """
     masks, (common, every) = flips(distance)
-    buckets = max(1, -(-prints.count() * int(common + every) // (2 * VARIANTS_PER_BUCKET)))
+    n = prints.count()
+    buckets = max(1, -(-n * int(common + every) // (2 * VARIANTS_PER_BUCKET)))
+    tasks = -(-n // (4 * FINGERPRINTS_PER_BLOCK)) or 1  # the rows are few, but each makes hundreds of variants
 
     def vary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -125,7 +127,7 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         a, b = forest(x[close].view(np.int64), leader[close].view(np.int64))
         return pd.DataFrame({"a": a, "b": b})
 
-    return (prints.select("bits").mapInPandas(vary, "bucket long, bits binary, which binary, mask binary")
+    return (prints.select("bits").repartition(tasks, "bits").mapInPandas(vary, "bucket long, bits binary, which binary, mask binary")
             .groupBy("bucket").applyInPandas(meet, "a long, b long"))
 
 

@@ -181,10 +181,9 @@ def graph_links(nodes: DataFrame, centre: dict[int, np.ndarray], sizes: dict[int
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         ids = shard["id"].to_numpy()
         a, b = pruned_graph(matrix(shard["v"], np.float64).astype(np.float32))
-        return pd.DataFrame({"a": ids[a], "b": ids[b]}).groupby("a")["b"].agg(lambda x: x.unique().tolist()).reset_index() if len(a) else pd.DataFrame({"a": [], "b": []})
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
-    united = placed.select(*key, "id", "v").groupBy(*key).applyInPandas(build, "a long, b array<long>").groupBy(F.col("a").alias("id")).agg(
-        F.array_distinct(F.flatten(F.collect_list("b"))).alias("to"))
+    united = placed.select(*key, "id", "v").groupBy(*key).applyInPandas(build, "a long, b long").groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("to"))
     graph = placed.join(united, "id", "left").select(*key, "id", "copies", "v", "to")
     asked = dealt.where("nearest").select("dims", "cluster", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "id", "v")
 
