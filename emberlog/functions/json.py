@@ -118,19 +118,32 @@ def parse_once(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
     pushed condition). Producing the parse through a one-row generator keeps
     filters above it, so each value is parsed exactly once.
     """
-    parsed = F.struct(F.try_parse_json(text_col).alias(name),
-                      first_char(F.col(text_col)).alias(f"{name}_lead"))
-    return df.select("*", F.inline(F.array(parsed)))
+    raw = F.col(text_col)
+    # The parser stops after the first document, so the text is parsed as the
+    # first of two array elements. Only if the text is one whole document does
+    # its checksum come second.
+    check = F.crc32(raw.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), check.cast("string"), F.lit("]")))
+    both = df.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
+    whole = F.try_variant_get("_wrapped", "$[1]", "bigint") == check
+    parsed = F.struct(F.when(whole, F.try_variant_get("_wrapped", "$[0]", "variant")).alias(name),
+                      first_char(raw).alias(f"{name}_lead"))
+    return both.select("*", F.inline(F.array(parsed))).drop("_wrapped")
 
 
 def as_sent(v: Column, raw: Column, jpath: Column, *keys: str) -> Column:
     """A field's text as sent: strings unquoted; numbers, objects and arrays
     as their JSON text in the order sent. Non-string values are read back
     from the raw text at ``jpath`` (``$`` or ``$[i]`` for an array element);
-    they are rare, so the raw text is only re-read for them."""
+    they are rare, so the raw text is only re-read for them. Of a number that
+    is not a plain integer, the text beside its key is taken, because reading
+    it back would rewrite it (``1.50`` as ``1.5``)."""
     x = get(v, *keys)
     path = F.concat(jpath, F.lit("." + ".".join(keys)))
+    beside = F.regexp_extract_all(raw, F.lit(rf'"{keys[-1]}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    token = F.element_at(F.filter(beside, lambda t: try_cast(t, "double") == F.try_variant_get(x, "$", "double")), 1)
     return (F.when(is_string(x), text(x))
+            .when(is_number(x) & ~is_integer(x) & (F.size(beside) > 0), token)
             .when(x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(False)),
                   F.call_function("get_json_object", raw, path)))
 

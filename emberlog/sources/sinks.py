@@ -53,7 +53,7 @@ def logs_layout(logs: DataFrame) -> DataFrame:
 
 
 def _log_writer(df: DataFrame, expected_rows: int = 1_000_000):
-    w = df.write.option("compression", "zstd")
+    w = df.write.option("compression", "zstd").option("parquet.bloom.filter.adaptive.enabled", "true")
     for col in BLOOM_COLUMNS:
         w = (w.option(f"parquet.bloom.filter.enabled#{col}", "true")
              .option(f"parquet.bloom.filter.fpp#{col}", str(BLOOM_FPP))

@@ -28,9 +28,9 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, small):
 
 def test_each_record_is_parsed_once(spark, small):
     text = cold.stored_logs(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("parseJson(record_value") == 1
+    assert text.count("parseJson(concat([, record_value") == 1
     text = hot.hot_events(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("parseJson(record_value") == 1
+    assert text.count("parseJson(concat([, record_value") == 1
 
 
 def test_scans_read_only_needed_columns(spark, small):
