@@ -35,7 +35,8 @@ KINDS = {
     "ssn": r"(?<![\p{L}\d.-])\d{3}-\d{2}-\d{4}(?![\p{L}\d-])",
     "person": rf"(?<![\p{{L}}\d])(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
 }
-ANY = "|".join(KINDS.values()).replace(r"\1", "[ -]").replace("([ -])", "[ -]")
+#: None begins inside a word, so most places are passed over after one look.
+ANY = r"(?<![\p{L}\d])(?:" + "|".join(KINDS.values()).replace(r"\1", "[ -]").replace("([ -])", "[ -]") + ")"
 
 #: A character is replaced by one of the same group.
 HEX = ["0123456789abcdef", "ABCDEF"]
