@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from emberlog.llm.storage import stored
 
-#: Bytes whose hash can be an anchor; every string of the repeat length holds at least one anchor.
-ANCHOR = 24
+#: Bytes whose hash can be an anchor, a multiple of eight; shorter ones recur by chance more often.
+ANCHOR = 40
 #: Bytes that are searched for anchors at a time; a power of two.
 SLICE = 1 << 20
 #: Segments in a shard, and occurrences of one anchor up to which it stays in one shard.
@@ -42,7 +42,9 @@ def anchors_of_slice(text: np.ndarray, length: int, offset: int) -> tuple[np.nda
     eight = text.astype(np.uint64) + np.uint64(1)
     for n in (1, 2, 4):
         eight = eight[:-n] * power[n] + eight[n:]
-    hashed = (eight[:-16] * power[8] + eight[8:-8]) * power[8] + eight[16:]
+    hashed = eight[: len(text) - ANCHOR + 1]
+    for i in range(8, ANCHOR, 8):
+        hashed = hashed * power[8] + eight[i: i + len(hashed)]
     hashed = (hashed ^ (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     # The low bits give way to the place, which breaks ties.
     lowest = hashed & ~np.uint64(SLICE - 1) | np.arange(len(hashed), dtype=np.uint64)
