@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
 #: Memory for remembered words in each Python worker, and what a word takes besides its text and ids.
-WORDS_BYTES, WORD_BYTES = 150_000_000, 160
+WORDS_BYTES, WORD_BYTES = 250_000_000, 160
+#: A comma or full stop after a letter is a token of its own, as is a special token, which starts with these bytes.
+POINT, SPECIAL = re.compile(rb"(?<=[a-z])(?=[.,])"), b"<|"
 
 
 class WordTokenizer:
     """Encodes with a tokenizer that splits at white space and drops it.
 
     Each distinct word is encoded once and remembered, which gives the same
-    ids as encoding the whole text and takes a fraction of the time.
+    ids as encoding the whole text and takes a fraction of the time. The
+    tokenizer has to ignore case and to separate words from punctuation.
     """
 
     def __init__(self, path: str) -> None:
@@ -23,7 +27,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        if self._ids(["a b\n c "])[0] != b"".join(self._ids(["a", "b", "c", " "])):
+        if self._ids(["A b,\n it's. "])[0] != b"".join(self._ids(["a", "b", ",", "it's", ".", " "])):
             raise ValueError(f"{path} does not encode words on their own")
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
@@ -34,7 +38,8 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit numbers; none for null."""
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        words = (data if SPECIAL in data else POINT.sub(b" ", data.lower())).split()
         known = self.known
         if new := [w for w in set(words) if w not in known]:
             if self.known_bytes > WORDS_BYTES:
