@@ -66,6 +66,26 @@ def event_time_fell_back(ts_text: Column) -> Column:
     return ~F.coalesce(ok, F.lit(False))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date as 'YYYY-MM-DD', whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_text(ts: Column) -> Column:
+    """'YYYY-MM-DD hh:mm:ss.ffffff' in UTC, whatever the session's time zone."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
+    seconds = int_div(micros, 1_000_000)
+    clock = F.format_string("%02d:%02d:%02d.%06d", int_div(seconds, 3600), int_div(seconds, 60) % 60,
+                            seconds % 60, micros % 1_000_000)
+    return F.when(ts.isNotNull(), F.concat_ws(" ", utc_day(ts), clock))
+
+
 def window_start_ms(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned tumbling window holding ``ts``, in epoch ms."""
     size = seconds * 1000

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlog.functions import json as J
+from emberlog.functions import time as TM
 from emberlog.operators import percentiles as P
 
 LOG_COLUMNS = ["timestamp", "trace_id", "span_id", "service_name", "severity", "body",
@@ -153,7 +154,7 @@ def context_rows(ranked: DataFrame) -> DataFrame:
     """Ranked logs folded into one sorted context array per window."""
     element = F.struct(
         F.col("rank"),
-        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"),
+        TM.utc_text(F.col("timestamp")).alias("timestamp"),
         F.col("trace_id"), F.col("severity"), F.col("body"), F.col("ml_features"))
     folded = ranked.groupBy("service_name", "window_start").agg(
         F.array_sort(F.collect_list(element)).alias("_ctx"))

@@ -10,7 +10,6 @@ the shuffle.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -346,6 +345,3 @@ def assemble_payload(full: DataFrame, created_at_ms: Column, seconds: int = 300)
 def payload_id(service: Column, window_start: Column) -> Column:
     """Deterministic id per (service, window), equal across replays."""
     return F.md5(F.concat_ws("|", F.lit(SCHEMA_VERSION), service, window_start.cast("string")))
-
-
-ENTROPY_MAX = math.log2(6)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.config import DEFAULT_NOW, DEFAULTS, epoch_ms
+from emberlog.functions import time as TM
 from emberlog.operators import logs as L
 from emberlog.operators import windows as W
 from emberlog.operators.alerts import is_error
@@ -92,17 +93,13 @@ def logs_retention(spark: SparkSession, root: str, now: datetime | None = None)
     kept_logs = L.unexpired(logs, "timestamp", now_col, DEFAULTS.retention.logs)
     red = L.red_metrics(L.red_inputs(logs))
     kept_red = L.unexpired(red, "window_start", now_col, DEFAULTS.retention.red)
-    a = kept_logs.groupBy(F.lit("logs").alias("target"), day("timestamp").alias("day"),
+    a = kept_logs.groupBy(F.lit("logs").alias("target"), TM.utc_day(F.col("timestamp")).alias("day"),
                           "service_name").agg(F.count(F.lit(1)).alias("kept_rows"))
-    b = kept_red.groupBy(F.lit("red").alias("target"), day("window_start").alias("day"),
+    b = kept_red.groupBy(F.lit("red").alias("target"), TM.utc_day(F.col("window_start")).alias("day"),
                          "service_name").agg(F.count(F.lit(1)).alias("kept_rows"))
     return a.unionByName(b)
 
 
-def day(ts: str) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd")
-
-
 def recent_logs_per_window(spark: SparkSession, root: str) -> DataFrame:
     ranked = L.recent_logs(stored_logs(spark, root), DEFAULTS.feature_window_sec,
                            DEFAULTS.context_limit)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlog.config import DEFAULT_NOW, epoch_ms
+from emberlog.functions import time as TM
 from emberlog.operators import alerts as A
 from emberlog.operators import windows as W
 from emberlog.sources.hot import HOT_COLUMNS
@@ -140,7 +141,7 @@ def top_exception_types(spark: SparkSession, root: str, k: int = 5) -> DataFrame
 
 def anomaly_reasons_hourly(spark: SparkSession, root: str) -> DataFrame:
     hot = hot_events(spark, root)
-    return hot.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "service_name",
+    return hot.groupBy(TM.utc_hour(F.col("event_time")).alias("hour"), "service_name",
                        F.coalesce("anomaly_reason", F.lit("")).alias("anomaly_reason")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("is_security_flag").cast("bigint")).alias("security_events"),

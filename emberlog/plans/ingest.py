@@ -240,7 +240,7 @@ def route_throughput(spark: SparkSession, root: str) -> DataFrame:
               .select("route", F.lit("minute").alias("granularity"), "period_start", "events",
                       (F.col("events") / 60.0).alias("events_per_second")))
     hour = (routed.where(F.col("route") == "dlq")
-            .groupBy("route", F.date_trunc("hour", "received_at").alias("period_start"))
+            .groupBy("route", TM.utc_hour(F.col("received_at")).alias("period_start"))
             .agg(F.count(F.lit(1)).alias("events"))
             .select("route", F.lit("hour").alias("granularity"), "period_start", "events",
                     (F.col("events") / 3600.0).alias("events_per_second")))
@@ -250,7 +250,7 @@ def route_throughput(spark: SparkSession, root: str) -> DataFrame:
 def dlq_reasons_hourly(spark: SparkSession, root: str) -> DataFrame:
     ev = landed_events(_landed(spark, root))
     out = enrich(ev, clock()).where("is_invalid")
-    return (out.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "invalid_reason",
+    return (out.groupBy(TM.utc_hour(F.col("received_at")).alias("hour"), "invalid_reason",
                         "service_name")
             .agg(F.count(F.lit(1)).alias("events")))
 
@@ -281,7 +281,7 @@ def route_output_retention(spark: SparkSession, root: str, now: datetime | None
     ttl_s = (F.when(F.col("route") == "hot", F.lit(ttl["hot"]))
              .when(F.col("route") == "cold", F.lit(ttl["cold"])).otherwise(F.lit(ttl["dlq"])))
     kept = F.col("received_at") > clock(now) - F.make_dt_interval(secs=ttl_s)
-    return routed.groupBy("route", F.date_trunc("hour", "received_at").alias("hour")).agg(
+    return routed.groupBy("route", TM.utc_hour(F.col("received_at")).alias("hour")).agg(
         F.sum(F.when(kept, 1).otherwise(0)).cast("bigint").alias("kept_rows"),
         F.sum(F.when(kept, 0).otherwise(1)).cast("bigint").alias("expired_rows"))
 

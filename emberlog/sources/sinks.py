@@ -1,152 +1,124 @@
-"""Writers: route outputs, alerts and payloads as JSON records, and the
-partitioned, sorted, Bloom-indexed logs table with its maintenance jobs.
+"""The logs table (partitioned, sorted, Bloom-indexed) and the upkeep of stored tables.
 
-Record outputs hold ``key`` (the trace id, or NULL for unkeyed outputs),
-``value`` (the record as JSON text) and ``hour`` (write hour, UTC), and are
-partitioned by ``hour`` so retention can drop whole expired partitions.
+Log rows lie in ``day/service_name/batch`` folders. Rows that a streaming job
+writes carry the number of their micro-batch, so a batch that runs again after a
+failure replaces its own files. All other rows are in batch ``SETTLED``.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-LOG_SORT = ["service_name", "severity", "timestamp", "trace_id"]
-LOG_PARTITIONS = ["day", "service_name"]
-BLOOM_COLUMNS = ["trace_id", "span_id"]
-BLOOM_FPP = 0.01
-
-
-def as_records(df: DataFrame, key: Column | None, written_at: Column,
-               keep_nulls: bool = False) -> DataFrame:
-    """Rows as (key, value JSON, hour) records of a topic-like output."""
-    opts = {"ignoreNullFields": "false"} if keep_nulls else {}
-    body = F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts)
-    return df.select((key if key is not None else F.lit(None).cast("string")).alias("key"),
-                     body.alias("value"),
-                     F.date_trunc("hour", written_at).alias("hour"))
-
-
-def write_records(records: DataFrame, path: str, compression: str = "zstd",
-                  mode: str = "append") -> None:
-    """Write records partitioned by hour. Parquet keeps the JSON text
-    compressed with the route's codec (snappy for hot, zstd for cold)."""
-    (records.write.mode(mode).option("compression", compression)
-     .partitionBy("hour").parquet(path))
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def logs_layout(logs: DataFrame) -> DataFrame:
-    """Rows arranged for the stored layout: by (day, service), sorted within
-    files by service, severity, time and trace id. The rebalance lets
-    adaptive execution split a hot service's day into several files instead
-    of one task writing all of it."""
-    with_day = logs.withColumn("day", F.date_format("timestamp", "yyyy-MM-dd"))
-    return (with_day.hint("rebalance", *LOG_PARTITIONS)
-            .sortWithinPartitions(*LOG_PARTITIONS, *LOG_SORT[1:]))
-
-
-def _log_writer(df: DataFrame, expected_rows: int = 1_000_000):
-    w = df.write.option("compression", "zstd").option("parquet.bloom.filter.adaptive.enabled", "true")
-    for col in BLOOM_COLUMNS:
-        w = (w.option(f"parquet.bloom.filter.enabled#{col}", "true")
-             .option(f"parquet.bloom.filter.fpp#{col}", str(BLOOM_FPP))
-             .option(f"parquet.bloom.filter.expected.ndv#{col}", str(expected_rows)))
-    return w.partitionBy(*LOG_PARTITIONS)
+from pyspark.sql import types as T
+
+from emberlog.functions import time as TM
+
+LOG_PARTITIONS = ["day", "service_name", "batch"]
+LOG_SORT = ["severity", "timestamp", "trace_id"]
+#: The batch of rows that no micro-batch will write again.
+SETTLED = -1
+#: Parquet picks the smallest of several Bloom filters that fits a file's ids; without
+#: a stated number of ids, which would fix the size.
+LOG_FILES = {"compression": "zstd", "parquet.bloom.filter.adaptive.enabled": "true",
+             "parquet.bloom.filter.max.bytes": "2097152", "parquet.bloom.filter.candidates.number": "10"} | {
+    f"parquet.bloom.filter.{name}#{column}": value for column in ("trace_id", "span_id")
+    for name, value in (("enabled", "true"), ("fpp", "0.01"))}
+LOG_DATA_SCHEMA = ("timestamp timestamp, trace_id string, span_id string, severity string, "
+                   "body string, ml_features string, is_anomalous boolean, anomaly_reason string, "
+                   "aggregator_received_at timestamp, inserted_at timestamp")
 
 
-def write_logs(logs: DataFrame, path: str, mode: str = "append") -> None:
-    """Append logs to the table at ``path`` (partitioned by day and service)."""
-    _log_writer(logs_layout(logs)).mode(mode).parquet(path)
+def arranged(logs: DataFrame) -> DataFrame:
+    """Rows by partition and sorted within files. The rebalance lets adaptive
+    execution split a hot service's day into several files instead of one
+    task writing all of it."""
+    return logs.hint("rebalance", *LOG_PARTITIONS).sortWithinPartitions(*LOG_PARTITIONS, *LOG_SORT)
 
 
-LOG_DATA_SCHEMA = ("timestamp timestamp, trace_id string, span_id string, severity string, "
-                   "body string, ml_features string, is_anomalous boolean, anomaly_reason string, "
-                   "aggregator_received_at timestamp, inserted_at timestamp")
+def write_logs(logs: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Add logs to the table at ``path``; with ``batch_id``, replace what that batch wrote before."""
+    rows = logs.withColumns({"day": TM.utc_day(F.col("timestamp")),
+                             "batch": F.lit(SETTLED if batch_id is None else batch_id).cast("long")})
+    (arranged(rows).write.options(**LOG_FILES).partitionBy(*LOG_PARTITIONS)
+     .option("partitionOverwriteMode", "dynamic").mode("append" if batch_id is None else "overwrite").parquet(path))
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """The logs table; filters on day, service, trace or span push down.
 
-    Partition columns are read as text (no type guessing from folder
-    names; a ``batch`` level below them is discovered as well), and the
-    empty service name, which a partition folder cannot
-    hold, reads back as ''.
+    The empty service name, which a partition folder cannot hold, reads back as ''.
     """
-    schema = LOG_DATA_SCHEMA + ", day string, service_name string"
+    schema = LOG_DATA_SCHEMA + ", day string, service_name string, batch long"
     df = spark.read.schema(schema).parquet(path)
     return df.withColumn("service_name", F.coalesce("service_name", F.lit("")))
 
 
-def overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the (day, service) partitions present in ``df``."""
-    (_log_writer(logs_layout(df.drop("day"))).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str], values: Sequence[str],
+                       staging_root: str, options: dict[str, str] | None = None) -> None:
+    """Replace everything below the given values of the first partition column by ``rows``.
 
-
-def compact_day(spark: SparkSession, path: str, day: str, staging_root: str) -> None:
-    """Rewrite one day's partitions in the sorted, zstd, Bloom-indexed layout.
-
-    The day is first copied to a staging folder, then swapped in with a
-    dynamic partition overwrite, so readers never see a half-written day and
-    other days are untouched.
-    """
-    staging = f"{staging_root.rstrip('/')}/compact-{day}-{uuid.uuid4().hex[:8]}"
-    day_rows = read_logs(spark, path).where(F.col("day") == day)
-    _log_writer(logs_layout(day_rows.drop("day"))).mode("overwrite").parquet(staging)
-    overwrite_partitions(read_logs(spark, staging), path)
-
-
-def expire_table(spark: SparkSession, path: str, ts_col: str, now: datetime,
-                 ttl_seconds: int, staging_root: str, partition_col: str = "day") -> None:
-    """Delete expired rows of a day-partitioned table.
-
-    Each day holding an expired row is replaced, with a static-partition
-    INSERT OVERWRITE, by its unexpired rows (staged first, since a job cannot
-    overwrite what it reads); a day with no unexpired row is left empty and
-    Spark removes it. Other days are not touched.
+    A value without rows loses its files. The rows are written below
+    ``staging_root`` first, since a job cannot overwrite what it reads. Spark
+    removes the old files before it moves the new ones in, so readers
+    should wait; should the job stop in between, the staged rows are whole.
     """
-    table = spark.read.parquet(path)
-    now_col = F.lit(now).cast("timestamp")
-    expired = F.col(ts_col) + F.make_dt_interval(secs=F.lit(ttl_seconds)) <= now_col
-    touched = sorted(str(r[0]) for r in
-                     table.where(expired).select(partition_col).distinct().collect())
-    if not touched:
-        return
-    parts = _partitions(table, partition_col)
-    staging = f"{staging_root.rstrip('/')}/expire-{uuid.uuid4().hex[:8]}"
-    keep = table.where(F.col(partition_col).cast("string").isin(touched) & ~expired)
-    keep.write.mode("overwrite").option("compression", "zstd").partitionBy(*parts).parquet(staging)
-    data_cols = [c for c in table.columns if c not in parts]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
-    name = f"expire_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY "
-              f"({', '.join(parts)}) LOCATION '{path}'")
+    spark, first, name = rows.sparkSession, partitions[0], f"replaced_{uuid.uuid4().hex[:12]}"
+    staging = f"{staging_root.rstrip('/')}/{name}"
+    rows.write.partitionBy(first).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    columns = [f"`{c}`" for c in rows.columns if c not in partitions] + list(partitions[1:])
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    settings = ", ".join(f"'{k}' '{v}'" for k, v in (options or {"compression": "zstd"}).items())
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet OPTIONS ({settings}) "
+              f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{path}'")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.read.parquet(staging).createOrReplaceTempView(f"{name}_keep")
-        rest = [c for c in parts if c != partition_col]
-        spec = ", ".join([f"{partition_col} = '{{day}}'"] + rest)
-        select = ", ".join(f"`{c}`" for c in data_cols + rest)
-        for day in touched:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec.format(day=day)}) "
-                      f"SELECT {select} FROM {name}_keep WHERE {partition_col} = '{day}'")
+        for value in values:
+            part = staged.where(F.col(first) == value)
+            (arranged(part) if partitions == LOG_PARTITIONS else part).createOrReplaceTempView(f"{name}_rows")
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({', '.join([f"{first} = '{value}'", *partitions[1:]])}) "
+                      f"SELECT {', '.join(columns)} FROM {name}_rows")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(f"{name}_keep")
+        spark.catalog.dropTempView(f"{name}_rows")
+
+
+def compact_day(spark: SparkSession, path: str, day: str, staging_root: str) -> None:
+    """Rewrite one day's many small files as few sorted ones; its rows stay the same.
+
+    Batches are merged, except the table's newest: that one alone can still be
+    written again by its job, and then has to find its own files.
+    """
+    logs = read_logs(spark, path)
+    newest = logs.agg(F.max("batch")).first()[0]
+    rows = logs.where(F.col("day") == day).withColumn(
+        "batch", F.when(F.col("batch") == newest, F.col("batch")).otherwise(F.lit(SETTLED).cast("long")))
+    replace_partitions(rows, path, LOG_PARTITIONS, [day], staging_root, LOG_FILES)
 
 
-def _partitions(table: DataFrame, first: str) -> list[str]:
-    return [first] + [c for c in LOG_PARTITIONS + ["batch"] if c in table.columns and c != first]
+def expire_table(spark: SparkSession, path: str, ts_col: str, now: datetime, ttl_seconds: int,
+                 staging_root: str, partitions: Sequence[str] = LOG_PARTITIONS) -> None:
+    """Delete the rows whose time plus the retention is not after ``now``.
+
+    Only first-level partitions that hold an expired row are touched: they
+    keep their other rows, or go if there are none.
+    """
+    text = [T.StructField(f.name, T.StringType() if f.name in partitions else f.dataType)
+            for f in spark.read.parquet(path).schema]
+    table = spark.read.schema(T.StructType(text)).parquet(path)
+    expired = F.coalesce(F.col(ts_col) + F.make_dt_interval(secs=F.lit(ttl_seconds)) <= F.lit(now).cast("timestamp"), F.lit(False))
+    first = partitions[0]
+    touched = sorted(r[0] for r in table.where(expired).select(first).distinct().collect())
+    if touched:
+        replace_partitions(table.where(F.col(first).isin(touched) & ~expired), path, partitions, touched, staging_root,
+                           LOG_FILES if partitions == LOG_PARTITIONS else None)
 
 
 def path_exists(spark: SparkSession, path: str | None) -> bool:
@@ -155,3 +127,10 @@ def path_exists(spark: SparkSession, path: str | None) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def existing(spark: SparkSession, path: str) -> str:
+    """``path``, made as a folder if it isn't there: a stream can't start on a missing one."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return path

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.config import DEFAULTS
+from emberlog.functions import time as TM
 from emberlog.operators import logs as L
 from emberlog.sources import cold as C
 from emberlog.sources import sinks as S
@@ -25,42 +26,34 @@ RED_SCHEMA = ("window_start timestamp, service_name string, total_requests bigin
               "p99_latency_ms double, day string")
 
 
-def write_log_batch(logs: DataFrame, logs_path: str, batch_id: int) -> None:
-    """Store one batch of logs; replaying the batch replaces its files."""
-    laid_out = S.logs_layout(logs.withColumn("batch", F.lit(batch_id)))
-    (S._log_writer(laid_out).partitionBy(*S.LOG_PARTITIONS, "batch").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(logs_path))
-
-
 def refresh_red(spark: SparkSession, touched: DataFrame, logs_path: str, red_path: str,
                 staging: str) -> None:
     """Recompute RED rows for the touched (minute, service) keys.
 
-    Only the logs of the touched days and services are read (partition
-    pruning), and only the touched RED days are rewritten. The new rows are
+    The touched days, a handful per batch, become literal filters, so no other
+    day of either table is read; only they are rewritten. The new rows are
     staged first because a job cannot overwrite files it is reading.
     """
-    touched = touched.withColumn("day", F.date_format("window_start", "yyyy-MM-dd")).persist()
-    pairs = touched.select("day", "service_name").distinct()
-    logs = S.read_logs(spark, logs_path).join(pairs, ["day", "service_name"],
-                                                             "left_semi")
-    rows = L.red_inputs(logs).withColumn("window_start", F.date_trunc("minute", "timestamp"))
-    rows = rows.join(touched.select(*RED_KEYS), RED_KEYS, "left_semi").drop("window_start")
-    fresh = L.red_metrics(rows)
-    existing = (spark.read.schema(RED_SCHEMA).parquet(red_path)
-                if S.path_exists(spark, red_path) else None)
-    days = touched.select("day").distinct()
-    if existing is not None:
-        keep = (existing.join(days, "day", "left_semi")
-                .join(touched.select(*RED_KEYS), RED_KEYS, "left_anti").drop("day"))
-        fresh = fresh.unionByName(keep)
-    (fresh.withColumn("day", F.date_format("window_start", "yyyy-MM-dd"))
+    touched = touched.withColumn("day", TM.utc_day(F.col("window_start"))).persist()
+    days = [r[0] for r in touched.select("day").distinct().collect()]
+    fresh = L.red_metrics(touched_rows(S.read_logs(spark, logs_path), touched, days))
+    if S.path_exists(spark, red_path):
+        existing = spark.read.schema(RED_SCHEMA).parquet(red_path).where(F.col("day").isin(days))
+        fresh = fresh.unionByName(existing.join(touched.select(*RED_KEYS), RED_KEYS, "left_anti").drop("day"))
+    (fresh.withColumn("day", TM.utc_day(F.col("window_start")))
      .write.mode("overwrite").partitionBy("day").parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.schema(RED_SCHEMA).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(red_path))
     touched.unpersist()
 
 
+def touched_rows(logs: DataFrame, touched: DataFrame, days: list[str]) -> DataFrame:
+    """What RED rows need of the logs in the ``touched`` (minute, service) keys, which lie in ``days``."""
+    rows = L.red_inputs(logs.where(F.col("day").isin(days))).withColumn(
+        "window_start", F.date_trunc("minute", "timestamp"))
+    return rows.join(touched.select(*RED_KEYS), RED_KEYS, "left_semi").drop("window_start")
+
+
 def start_cold_job(spark: SparkSession, records: DataFrame, logs_path: str, red_path: str,
                    checkpoint: str, now: datetime | None = None, trigger: dict | None = None,
                    budget: int = DEFAULTS.cold_block_broken_budget):
@@ -73,7 +66,7 @@ def start_cold_job(spark: SparkSession, records: DataFrame, logs_path: str, red_
         C.enforce_budget(batch, budget)
         logs = L.project_logs(C.staging_rows(batch), clock).drop("topic_partition",
                                                                   "record_offset")
-        write_log_batch(logs, logs_path, batch_id)
+        S.write_logs(logs, logs_path, batch_id)
         touched = (logs.select(F.date_trunc("minute", "timestamp").alias("window_start"),
                                "service_name").distinct())
         refresh_red(spark, touched, logs_path, red_path,

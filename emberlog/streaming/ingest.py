@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberlog.config import DEFAULT_NODE
+from emberlog.functions import time as TM
 from emberlog.operators.routing import as_given, enrich, is_cold, is_dlq, is_hot, with_routes
 from emberlog.plans.ingest import EVENT_COLUMNS, landed_events, otlp_events
 
 ROUTE_CODECS = {"hot": "snappy", "cold": "zstd", "dlq": "zstd"}
 
-# The enriched event as written to hot and cold outputs.
+# The enriched event as written to hot and cold outputs. All other fields that were sent follow it.
 EVENT_FIELDS = ["source", "source_ref", "trace_id", "span_id", "service_name", "severity",
-                "given_severity", "body", "timestamp", "ml_features", "resource_flat", "validation_warning",
-                "invalid_reason", "is_invalid", "is_metric", "is_anomalous", "is_security_flag",
-                "anomaly_reason", "aggregator_received_at", "aggregator_node"]
+                "given_severity", "body", "timestamp", "given_timestamp", "ml_features", "resource_flat",
+                "validation_warning", "invalid_reason", "is_invalid", "is_metric", "is_anomalous",
+                "is_security_flag", "anomaly_reason", "aggregator_received_at", "aggregator_node"]
 DLQ_FIELDS = ["source", "source_ref", "trace_id", "span_id", "service_name", "given_severity",
               "body", "invalid_reason", "anomaly_reason", "is_metric", "is_anomalous",
               "is_security_flag", "raw",
@@ -40,31 +41,47 @@ def stream_events(landed: DataFrame, exports: DataFrame | None) -> DataFrame:
     return part
 
 
+def stored_timestamp() -> Column:
+    """The event's time as text that every later job can read: an ISO instant
+    as sent, any other readable form as one, and without either the time of receipt."""
+    given, clock = as_given("timestamp"), F.col("aggregator_received_at")
+    resolved = F.concat(F.translate(TM.utc_text(TM.event_time(given, clock)), " ", "T"), F.lit("Z"))
+    return F.when(TM.parse_iso_instant(given).isNotNull(), given).otherwise(resolved)
+
+
+def other_fields() -> Column:
+    """The fields of the sent event that the written one doesn't have itself, as a JSON object."""
+    sent = F.expr("try_cast(ev AS map<string, variant>)")
+    return F.to_json(F.map_filter(sent, lambda name, _: ~name.isin(*EVENT_FIELDS)))
+
+
 def event_document(enriched: DataFrame) -> DataFrame:
     """Columns of the written event: the fields as sent plus enrichment.
-    ``severity`` is the validated severity (INFO when absent); the text as
-    sent is kept as ``given_severity``."""
+    ``severity`` is the validated severity (INFO when absent); severity and
+    time as sent are kept as ``given_severity`` and ``given_timestamp``."""
     return enriched.select(
         "source", "source_ref", "received_at", "raw",
         as_given("trace_id").alias("trace_id"), as_given("span_id").alias("span_id"),
         "service_name", "severity", as_given("severity").alias("given_severity"),
-        as_given("body").alias("body"), as_given("timestamp").alias("timestamp"),
+        as_given("body").alias("body"), stored_timestamp().alias("timestamp"),
+        as_given("timestamp").alias("given_timestamp"), other_fields().alias("others"),
         "ml_features", "resource_flat", "validation_warning", "invalid_reason", "is_invalid",
         "is_metric", "is_anomalous", "is_security_flag", "anomaly_reason",
         "aggregator_received_at", "aggregator_node")
 
 
 def route_records(enriched: DataFrame, route: str, batch_id: int) -> DataFrame:
-    """(key, value, hour, batch) records of one route output."""
-    doc = event_document(enriched)
+    """(key, value, written_at, position, hour, batch) records of one route output."""
     cond = {"hot": is_hot(), "cold": is_cold(), "dlq": is_dlq()}[route]
-    fields = DLQ_FIELDS if route == "dlq" else EVENT_FIELDS
-    rows = doc.where(cond)
-    value = F.to_json(F.struct(*[F.col(c) for c in fields]))
+    value = F.to_json(F.struct(*(DLQ_FIELDS if route == "dlq" else EVENT_FIELDS)))
     key = F.lit(None).cast("string") if route == "dlq" else F.col("trace_id")
-    return rows.select(key.alias("key"), value.alias("value"),
-                       F.date_trunc("hour", "received_at").alias("hour"),
-                       F.lit(batch_id).alias("batch"))
+    if route != "dlq":  # its raw text has all fields already
+        joined = F.concat(value.substr(F.lit(1), F.length(value) - 1), F.lit(","), F.col("others").substr(F.lit(2), F.length("others")))
+        value = F.when(F.length("others") > 2, joined).otherwise(value)
+    return event_document(enriched.where(cond)).select(
+        key.alias("key"), value.alias("value"), F.col("received_at").alias("written_at"),
+        F.monotonically_increasing_id().alias("position"),
+        TM.utc_text(TM.utc_hour(F.col("received_at"))).substr(1, 13).alias("hour"), F.lit(batch_id).cast("long").alias("batch"))
 
 
 def write_routes(enriched: DataFrame, out_root: str, batch_id: int) -> None:

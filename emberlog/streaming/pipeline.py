@@ -8,30 +8,35 @@ record columns for a broker.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlog.sources.sinks import existing
 from emberlog.streaming import cold, hot, ingest, notify
 from emberlog.streaming import sources as SRC
 
 
 @dataclass
 class PipelineConfig:
+    """Where the jobs read and write. A job whose own source isn't named reads
+    what the job before it writes: ingestion feeds the hot and cold jobs, and
+    alerts feed the notifications."""
+
     landed_path: str
     otlp_path: str
-    hot_path: str
-    cold_path: str
-    alerts_path: str
     out_root: str
     checkpoint_root: str
+    hot_path: str | None = None
+    cold_path: str | None = None
+    alerts_path: str | None = None
     shuffle_partitions: int | None = None
     max_files_per_trigger: int | None = None
     trigger: dict = field(default_factory=lambda: {"processingTime": "10 seconds"})
     now: datetime | None = None
-    jobs: tuple[str, ...] = ("ingest", "alerts", "features", "cold", "notify")
+    jobs: tuple[str, ...] = ("ingest", "cold", "alerts", "features", "notify")
 
     def out(self, name: str) -> str:
         return f"{self.out_root.rstrip('/')}/{name}"
@@ -40,6 +45,13 @@ class PipelineConfig:
         return f"{self.checkpoint_root.rstrip('/')}/{name}"
 
 
+def topic_records(spark: SparkSession, cfg: PipelineConfig, route: str, path: str | None) -> DataFrame:
+    """Records of the hot or cold topic, from ``path`` or else from the ingestion job's output."""
+    if path:
+        return SRC.parquet_stream(spark, path, SRC.RECORD_SCHEMA, cfg.max_files_per_trigger)
+    return SRC.routed_records(spark, existing(spark, cfg.out(f"routes/{route}")), cfg.max_files_per_trigger)
+
+
 def start_all(spark: SparkSession, cfg: PipelineConfig) -> dict[str, StreamingQuery]:
     """Start the configured jobs; returns the running queries by name."""
     if cfg.shuffle_partitions:
@@ -53,21 +65,22 @@ def start_all(spark: SparkSession, cfg: PipelineConfig) -> dict[str, StreamingQu
                                                     cfg.checkpoint("ingest"), cfg.now,
                                                     trigger=cfg.trigger)
     if "cold" in cfg.jobs:
-        records = SRC.parquet_stream(spark, cfg.cold_path, SRC.RECORD_SCHEMA, n)
+        records = topic_records(spark, cfg, "cold", cfg.cold_path)
         started["cold"] = cold.start_cold_job(spark, records, cfg.out("logs"), cfg.out("red"),
                                               cfg.checkpoint("cold"), cfg.now,
                                               trigger=cfg.trigger)
     if "alerts" in cfg.jobs:
-        records = SRC.parquet_stream(spark, cfg.hot_path, SRC.RECORD_SCHEMA, n)
+        records = topic_records(spark, cfg, "hot", cfg.hot_path)
         started["alerts"] = hot.start_alert_job(records, cfg.out("alerts"),
                                                 cfg.checkpoint("alerts"), cfg.trigger)
     if "features" in cfg.jobs:
-        records = SRC.parquet_stream(spark, cfg.hot_path, SRC.RECORD_SCHEMA, n)
+        records = topic_records(spark, cfg, "hot", cfg.hot_path)
         started["features"] = hot.start_feature_job(spark, records, cfg.out("payloads"),
                                                     cfg.checkpoint("features"),
                                                     cfg.out("logs"), cfg.trigger)
     if "notify" in cfg.jobs:
-        alerts = SRC.parquet_stream(spark, cfg.alerts_path, SRC.ALERT_SCHEMA, n)
+        alerts = (SRC.parquet_stream(spark, cfg.alerts_path, SRC.ALERT_SCHEMA, n) if cfg.alerts_path else
+                  spark.readStream.schema(SRC.ALERT_SCHEMA).json(existing(spark, cfg.out("alerts"))))
         started["notify"] = notify.start_notification_job(
             alerts, cfg.out("incidents"), cfg.out("notices"), cfg.checkpoint("notify"),
             cfg.trigger)
@@ -75,9 +88,9 @@ def start_all(spark: SparkSession, cfg: PipelineConfig) -> dict[str, StreamingQu
 
 
 def run_until_caught_up(spark: SparkSession, cfg: PipelineConfig) -> dict[str, StreamingQuery]:
-    """Process everything available now in every job, then stop."""
-    once = PipelineConfig(**{**cfg.__dict__, "trigger": {"availableNow": True}})
-    queries = start_all(spark, once)
-    for q in queries.values():
-        q.awaitTermination()
+    """Process everything available now, one job after the other in the order of ``jobs``, then stop."""
+    queries: dict[str, StreamingQuery] = {}
+    for job in cfg.jobs:
+        queries |= start_all(spark, replace(cfg, trigger={"availableNow": True}, jobs=(job,)))
+        queries[job].awaitTermination()
     return queries

@@ -10,9 +10,11 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from emberlog.functions import time as TM
 from emberlog.operators import logs as L
 from emberlog.sources import cold as C
 from emberlog.sources import sinks as S
+from emberlog.streaming import cold as COLD
 from tests.helpers import hot_records
 
 def now():
@@ -156,3 +158,55 @@ def test_expire_table_removes_only_expired_rows(spark, tmp_path):
                    7 * 86400, str(tmp_path / "staging"))
     left = sorted(r.timestamp for r in S.read_logs(spark, path).collect())
     assert left == [datetime(2024, 1, 1, 23), datetime(2024, 1, 3)]
+
+
+def test_streamed_table_survives_compaction_and_a_repeated_batch(spark, tmp_path):
+    path = str(tmp_path / "logs")
+    batches = [logs_of(spark, [staging(f"2024-01-0{1 + i % 2}T00:{batch:02d}:{i:02d}Z", service=["a", "b", ""][i % 3],
+                                       trace_id=f"{batch:016x}{i:016x}") for i in range(12)])
+               .drop("topic_partition", "record_offset") for batch in range(3)]
+    for i, batch in enumerate(batches):
+        S.write_logs(batch, path, i)
+    before = sorted(S.read_logs(spark, path).drop("batch").collect())
+    S.compact_day(spark, path, "2024-01-01", str(tmp_path / "staging"))
+    S.write_logs(batches[2], path, 2)
+    stored = S.read_logs(spark, path)
+    assert sorted(stored.drop("batch").collect()) == before and len(before) == 36
+    assert {r.batch for r in stored.where("day = '2024-01-01'").collect()} == {S.SETTLED, 2}
+    assert {r.batch for r in stored.where("day = '2024-01-02'").collect()} == {0, 1, 2}
+
+
+def test_log_files_stay_small(spark, tmp_path):
+    values = [staging("2024-01-01T00:00:00Z", trace_id=f"{i:032x}") for i in range(200)]
+    S.write_logs(logs_of(spark, values).drop("topic_partition", "record_offset"), str(tmp_path / "logs"))
+    files = list((tmp_path / "logs").rglob("*.parquet"))
+    assert sum(f.stat().st_size for f in files) < 200 * 1000
+
+
+def test_red_refresh_reads_only_touched_days(spark, tmp_path):
+    path, red = str(tmp_path / "logs"), str(tmp_path / "red")
+    batches = [logs_of(spark, [staging(f"2024-01-0{day}T00:00:{i:02d}Z", latency=float(i)) for day in days for i in range(5)])
+               .drop("topic_partition", "record_offset") for days in ((1, 2), (2, 3))]
+    for i, batch in enumerate(batches):
+        S.write_logs(batch, path, i)
+        touched = batch.select(F.date_trunc("minute", "timestamp").alias("window_start"), "service_name").distinct()
+        COLD.refresh_red(spark, touched, path, red, str(tmp_path / f"staging{i}"))
+    single = L.red_metrics(L.red_inputs(S.read_logs(spark, path)))
+    assert sorted(spark.read.schema(COLD.RED_SCHEMA).parquet(red).drop("day").collect()) == sorted(single.collect())
+    plan = COLD.touched_rows(S.read_logs(spark, path), touched, ["2024-01-03"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "= 2024-01-03)" in plan
+    S.expire_table(spark, red, "window_start", datetime(2024, 2, 1, tzinfo=timezone.utc), 30 * 86400,
+                   str(tmp_path / "staging"), ["day"])
+    left = spark.read.schema(COLD.RED_SCHEMA).parquet(red).collect()
+    assert sorted((r.day, r.total_requests) for r in left) == [("2024-01-03", 5)]
+
+
+def test_days_and_hours_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    row = spark.range(1).select(F.timestamp_micros(F.lit(1704065400000001)).alias("t"))  # 2023-12-31T23:30:00.000001Z
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        found = row.select(TM.utc_day(F.col("t")), F.unix_seconds(TM.utc_hour(F.col("t"))), TM.utc_text(F.col("t"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(found) == ("2023-12-31", 1704063600, "2023-12-31 23:30:00.000001")
