@@ -56,50 +56,6 @@ def approx_red_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return L.red_metrics(L.red_inputs(stored_logs(spark, root)), approximate=True)
 
 
-def _first_log(spark: SparkSession, root: str, column: str) -> DataFrame:
-    """The value of ``column`` on the earliest-offset log row with a value,
-    as a one-row frame: the default lookup key, taken from the data."""
-    logs = stored_logs(spark, root, lineage=True).where(F.col(column) != "")
-    return (logs.orderBy("topic_partition", "record_offset").limit(1)
-            .select(F.col(column).alias("_key")))
-
-
-def lookup_trace(spark: SparkSession, root: str, trace_id: str | None = None) -> DataFrame:
-    logs = stored_logs(spark, root)
-    if trace_id is not None:
-        return L.lookup_trace(logs, trace_id)
-    key = _first_log(spark, root, "trace_id")
-    return L.lookup_trace(logs.join(key, logs.trace_id == key._key, "left_semi"),
-                          F.col("trace_id"))
-
-
-def lookup_span(spark: SparkSession, root: str, span_id: str = "") -> DataFrame:
-    return L.lookup_span(stored_logs(spark, root), span_id)
-
-
-def count_logs_by_body(spark: SparkSession, root: str, body: str | None = None) -> DataFrame:
-    logs = stored_logs(spark, root)
-    if body is not None:
-        return L.count_logs(logs, F.col("body") == F.lit(body))
-    key = _first_log(spark, root, "body")
-    return L.count_logs(logs.join(key, logs.body == key._key, "left_semi"), F.lit(True))
-
-
-def logs_retention(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
-    """What remains per (target, day, service) after expiring logs older than
-    seven days and RED rows older than thirty."""
-    now_col = clock(now)
-    logs = stored_logs(spark, root, now)
-    kept_logs = L.unexpired(logs, "timestamp", now_col, DEFAULTS.retention.logs)
-    red = L.red_metrics(L.red_inputs(logs))
-    kept_red = L.unexpired(red, "window_start", now_col, DEFAULTS.retention.red)
-    a = kept_logs.groupBy(F.lit("logs").alias("target"), TM.utc_day(F.col("timestamp")).alias("day"),
-                          "service_name").agg(F.count(F.lit(1)).alias("kept_rows"))
-    b = kept_red.groupBy(F.lit("red").alias("target"), TM.utc_day(F.col("window_start")).alias("day"),
-                         "service_name").agg(F.count(F.lit(1)).alias("kept_rows"))
-    return a.unionByName(b)
-
-
 def recent_logs_per_window(spark: SparkSession, root: str) -> DataFrame:
     ranked = L.recent_logs(stored_logs(spark, root), DEFAULTS.feature_window_sec,
                            DEFAULTS.context_limit)

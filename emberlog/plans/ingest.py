@@ -268,24 +268,6 @@ def red_metrics_all_events(spark: SparkSession, root: str) -> DataFrame:
     return red_metrics(rows)
 
 
-def route_output_retention(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
-    """Rows of each route output kept and expired per write hour, with hot
-    kept one day and cold and dead-letter seven days (write time is the
-    receive time of the line or request)."""
-    from emberlog.config import DEFAULTS
-
-    ttl = {"hot": DEFAULTS.retention.hot, "cold": DEFAULTS.retention.cold,
-           "dlq": DEFAULTS.retention.dlq}
-    enriched = enriched_events(_landed(spark, root), read_table(spark, root, "otlp_exports"), now)
-    routed = with_routes(enriched).select("route", "received_at")
-    ttl_s = (F.when(F.col("route") == "hot", F.lit(ttl["hot"]))
-             .when(F.col("route") == "cold", F.lit(ttl["cold"])).otherwise(F.lit(ttl["dlq"])))
-    kept = F.col("received_at") > clock(now) - F.make_dt_interval(secs=ttl_s)
-    return routed.groupBy("route", TM.utc_hour(F.col("received_at")).alias("hour")).agg(
-        F.sum(F.when(kept, 1).otherwise(0)).cast("bigint").alias("kept_rows"),
-        F.sum(F.when(kept, 0).otherwise(1)).cast("bigint").alias("expired_rows"))
-
-
 def dlq_repairable_ids(spark: SparkSession, root: str) -> DataFrame:
     """Dead-letter events whose trace or span id would pass validation after
     trimming surrounding white space, per reason and service: the share of
