@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberlog.config import DEFAULT_NODE
+from emberlog.functions import json as J
 from emberlog.functions import time as TM
 from emberlog.operators.routing import as_given, enrich, is_cold, is_dlq, is_hot, with_routes
 from emberlog.plans.ingest import EVENT_COLUMNS, landed_events, otlp_events
@@ -41,12 +42,16 @@ def stream_events(landed: DataFrame, exports: DataFrame | None) -> DataFrame:
     return part
 
 
-def stored_timestamp() -> Column:
-    """The event's time as text that every later job can read: an ISO instant
-    as sent, any other readable form as one, and without either the time of receipt."""
-    given, clock = as_given("timestamp"), F.col("aggregator_received_at")
-    resolved = F.concat(F.translate(TM.utc_text(TM.event_time(given, clock)), " ", "T"), F.lit("Z"))
-    return F.when(TM.parse_iso_instant(given).isNotNull(), given).otherwise(resolved)
+def with_stored_timestamp(enriched: DataFrame) -> DataFrame:
+    """Add ``given_timestamp`` as sent, and ``timestamp`` as text that every later
+    job can read: an ISO instant as sent, any other readable form as one, and
+    without either the time of receipt. Each step is computed once, as the next
+    one refers to it many times."""
+    given = F.col("given_timestamp")
+    timed = J.compute_once(enriched, given_timestamp=as_given("timestamp"))
+    timed = J.compute_once(timed, _time=TM.event_time(given, F.col("aggregator_received_at")))
+    resolved = F.concat(F.translate(TM.utc_text(F.col("_time")), " ", "T"), F.lit("Z"))
+    return timed.withColumn("timestamp", F.when(TM.parse_iso_instant(given).isNotNull(), given).otherwise(resolved))
 
 
 def other_fields() -> Column:
@@ -59,12 +64,12 @@ def event_document(enriched: DataFrame) -> DataFrame:
     """Columns of the written event: the fields as sent plus enrichment.
     ``severity`` is the validated severity (INFO when absent); severity and
     time as sent are kept as ``given_severity`` and ``given_timestamp``."""
-    return enriched.select(
+    return with_stored_timestamp(enriched).select(
         "source", "source_ref", "received_at", "raw",
         as_given("trace_id").alias("trace_id"), as_given("span_id").alias("span_id"),
         "service_name", "severity", as_given("severity").alias("given_severity"),
-        as_given("body").alias("body"), stored_timestamp().alias("timestamp"),
-        as_given("timestamp").alias("given_timestamp"), other_fields().alias("others"),
+        as_given("body").alias("body"), "timestamp", "given_timestamp",
+        other_fields().alias("others"),
         "ml_features", "resource_flat", "validation_warning", "invalid_reason", "is_invalid",
         "is_metric", "is_anomalous", "is_security_flag", "anomaly_reason",
         "aggregator_received_at", "aggregator_node")
