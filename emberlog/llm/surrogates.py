@@ -24,10 +24,25 @@ MEN = "Mr|Sir|Herr|Monsieur|Señor|Sr|Signor|господин|Господин|
 #: What a surrogate first name ends with, in the three scripts.
 ENDINGS = {"woman": ("a", "а", "α"), "man": ("o", "ор", "ος")}
 
+#: A character is replaced by one of the same group.
+HEX = ["0123456789abcdef", "ABCDEF"]
+TEXT = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ",
+        "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
+#: In names, vowels stay vowels.
+NAMES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâãäåæèéêëìíîïòóôõöøùúûüýœ", "çñß",
+         "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩЪЬ",
+         "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+#: Chinese characters replace each other too, by their numbers.
+HAN = "一龥"
+#: All characters that have a group, for use inside brackets of a pattern.
+REPLACEABLE = "".join(TEXT) + "-".join(HAN)
+
 #: What each kind looks like. An entity is of the first kind that matches.
 KINDS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"""(?<![\p{L}\d])(?i:token|secret|api[_-]?key|password|passwd|pwd)["']?\s{0,2}[:=]\s{0,2}["']?[^\s"',;]{8,512}""",
+    # A masked value such as ******** has nothing to replace and is no secret.
+    "secret": r"""(?<![\p{L}\d])(?i:token|secret|api[_-]?key|password|passwd|pwd)["']?\s{0,2}[:=]\s{0,2}["']?"""
+              rf"""(?=[^\s"',;{REPLACEABLE}]*+[{REPLACEABLE}])[^\s"',;]{{8,512}}""",
     "access_key": r"(?<![\p{L}\d])(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\d])",
     "ip": r"(?<![\p{L}\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\p{L}\d.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?![\p{L}\d])",
@@ -38,15 +53,6 @@ KINDS = {
 #: None begins inside a word, so most places are passed over after one look.
 ANY = r"(?<![\p{L}\d])(?:" + "|".join(KINDS.values()).replace(r"\1", "[ -]").replace("([ -])", "[ -]") + ")"
 
-#: A character is replaced by one of the same group.
-HEX = ["0123456789abcdef", "ABCDEF"]
-TEXT = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ",
-        "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
-#: In names, vowels stay vowels.
-NAMES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâãäåæèéêëìíîïòóôõöøùúûüýœ", "çñß",
-         "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "АЕИОУЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
-         "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
-
 
 def digest(*parts: Column | str) -> Column:
     return F.sha2(F.concat_ws("\x1f", *[F.lit(p) if isinstance(p, str) else p for p in parts]), 256)
@@ -61,7 +67,9 @@ def shifted(text: Column, by: Column, groups: list[str], never_same: bool = Fals
     """Each character moved on within its group by a number from the digest ``by``; others stay."""
 
     def move(char: Column, i: Column) -> Column:
-        to = char
+        first, n = ord(HAN[0]), ord(HAN[1]) - ord(HAN[0]) + 1
+        step = number(by, i) % (n - 1) + 1 if never_same else number(by, i)
+        to = F.when(char.between(*HAN), F.decode(F.unhex(F.hex((F.ascii(char) - first + step) % n + first)), "UTF-16BE")).otherwise(char)
         for group in groups:
             n, at = len(group), F.instr(F.lit(group), char)
             step = number(by, i) % (n - 1) + 1 if never_same else number(by, i)
@@ -77,6 +85,7 @@ def with_permuted(df: DataFrame, name: str, text: Column, groups: Column, tweak:
     The first half moves by a digest of the rest, the second half by one of the
     new first half, and the last character by one of all others and never by
     nothing. Each step can be undone, so different strings stay different.
+    Characters without a group stay; those at the end don't count as the last.
     ``groups`` says which characters replace each other: hex, name or text.
     """
     last, n = F.col("last_"), F.length("old_")
@@ -87,14 +96,15 @@ def with_permuted(df: DataFrame, name: str, text: Column, groups: Column, tweak:
             F.col("groups_") == "name", shifted(F.col(part), F.col("by_"), NAMES, never_same)).otherwise(
             shifted(F.col(part), F.col("by_"), TEXT, never_same)))
 
-    df = df.withColumns({"old_": text, "groups_": groups, "tweak_": tweak})
+    df = df.withColumns({"old_": F.regexp_replace(text, f"[^{REPLACEABLE}]++$", ""), "groups_": groups, "tweak_": tweak})
+    df = df.withColumn("tail_", F.substring(text, n + 1, F.length(text)))
     half = F.floor((n - 1) / 2).cast("int")
     df = df.withColumns({"left_": F.col("old_").substr(F.lit(1), half), "right_": F.col("old_").substr(half + 1, n - 1 - half),
                          "last_": F.col("old_").substr(n, F.lit(1))})
     df = moved("left_", F.col("right_"), last)
     df = moved("right_", F.col("left_"), last)
     df = moved("last_", F.col("left_"), F.col("right_"), never_same=True)
-    return df.withColumn(name, F.concat("left_", "right_", "last_")).drop("old_", "groups_", "tweak_", "left_", "right_", "last_", "by_")
+    return df.withColumn(name, F.concat("left_", "right_", "last_", "tail_")).drop("old_", "tail_", "groups_", "tweak_", "left_", "right_", "last_", "by_")
 
 
 def in_format(entity: Column, digits: Column) -> Column:
@@ -119,7 +129,7 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
     """``(entity, kind, original, surrogate)`` for rows of ``(entity)``.
 
     ``original`` is the same for all spellings of an entity: separators in
-    numbers and case in addresses don't matter. What stays as it was:
+    numbers, leading zeros and case in addresses don't matter. What stays as it was:
 
     - card: the first digit, the separators, and whether the check digit is right
     - phone: country code, first digit of the area, exchange, separators
@@ -133,7 +143,8 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
     e, k, digits = F.col("entity"), F.col("kind"), F.col("digits_")
     n = F.length(digits)
     df = found.withColumn("kind", kind(e)).withColumn("digits_", F.regexp_replace(e, "[^0-9]", "")).withColumn(
-        "original", F.when(k.isin("card", "phone", "ssn"), digits).when(k == "email", F.lower(e)).otherwise(e))
+        "original", F.when(k.isin("card", "phone", "ssn"), digits).when(k == "email", F.lower(e)).when(
+            k == "ip", F.array_join(F.transform(F.split(e, r"\."), lambda x: x.cast("int").cast("string")), ".")).otherwise(e))
 
     # The part of every entity that is permuted, and what stays beside it.
     domain, words = F.substring_index(F.lower(e), "@", -1), F.split(F.regexp_extract(e, r"^\S+ (.*)$", 1), "(?<=[ -])")
