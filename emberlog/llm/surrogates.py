@@ -42,7 +42,7 @@ KINDS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
     # A masked value such as ******** has nothing to replace and is no secret.
     "secret": r"""(?<![\p{L}\d])(?i:token|secret|api[_-]?key|password|passwd|pwd)["']?\s{0,2}[:=]\s{0,2}["']?"""
-              rf"""(?=[^\s"',;{REPLACEABLE}]*+[{REPLACEABLE}])[^\s"',;]{{8,512}}""",
+              rf"""(?=[^\s"',;{REPLACEABLE}]*+[{REPLACEABLE}])[^\s"',;]{{8,}}+""",
     "access_key": r"(?<![\p{L}\d])(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\d])",
     "ip": r"(?<![\p{L}\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\p{L}\d.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?![\p{L}\d])",
