@@ -21,6 +21,14 @@ DEFAULT_KEY = "surrogates"
 #: Titles by gender, in Latin, Cyrillic and Greek script.
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|Госпожа|κυρία|Κυρία"
 MEN = "Mr|Sir|Herr|Monsieur|Señor|Sr|Signor|господин|Господин|κύριος|Κύριος"
+#: Titles of women and men alike.
+ANYONE = "Dr|Dra|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesor|Profesora|доктор|Доктор|профессор|Профессор|δρ|Δρ"
+TITLES = rf"(?:(?:{WOMEN}|{MEN}|{ANYONE})\.?\s)++"
+#: A part of a name, as in Smith, McDonald, O'Brien or d'Arcy; the words left out begin sentences.
+NAME_PART = (r"(?!(?:The|This|That|These|Those|He|She|It|They|We|You|In|On|At|As|An|And|But|For|If|When|Der|Die|Das|Er|Sie|Es|Und|Le|Les|Il|Elle|Et|El|Ella)(?![\p{L}\p{M}'’]| \p{Lu}))"
+             r"(?:(?:\p{Lu}|[dl])['’]\p{L}|\p{Lu})[\p{L}\p{M}]++")
+#: What comes before such a part: initials, and words that stay as they are.
+BEFORE_PART = r"(?:(?:van|von|zu|der|den|ter|ten|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn) |\p{Lu}\.[ -]?)*+"
 #: What a surrogate first name ends with, in the three scripts.
 ENDINGS = {"woman": ("a", "а", "α"), "man": ("o", "ор", "ος")}
 
@@ -48,7 +56,7 @@ KINDS = {
     "card": r"(?<![\p{L}\d.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?![\p{L}\d])",
     "phone": r"(?<![\p{L}\d.])(?:\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?![\p{L}\d])",
     "ssn": r"(?<![\p{L}\d.-])\d{3}-\d{2}-\d{4}(?![\p{L}\d-])",
-    "person": rf"(?<![\p{{L}}\d])(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    "person": rf"(?<![\p{{L}}\d]){TITLES}{BEFORE_PART}{NAME_PART}(?:[ -]{BEFORE_PART}{NAME_PART})*+",
 }
 #: None begins inside a word, so most places are passed over after one look.
 ANY = r"(?<![\p{L}\d])(?:" + "|".join(KINDS.values()).replace(r"\1", "[ -]").replace("([ -])", "[ -]") + ")"
@@ -118,6 +126,12 @@ def luhn_sum(digits: Column) -> Column:
         d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0))), F.lit(0), lambda s, x: s + x)
 
 
+def name_words(titled: Column, name: Column | None = None) -> Column:
+    """The words of a ``titled`` name, or of the surrogate ``name`` with the same title, each with the separator after it."""
+    name = titled if name is None else name
+    return F.split(name.substr(F.length(F.regexp_extract(titled, f"^{TITLES}", 0)) + 1, F.length(name)), r"(?<=[ -])|(?<=\.)(?! )")
+
+
 def kind(entity: Column) -> Column:
     found = F.lit(None).cast("string")
     for name, pattern in reversed(KINDS.items()):
@@ -136,9 +150,9 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
     - ip: the first number, which tells the kind of network
     - email: the top-level domain, below ``.example``, which is never in use
     - secret, access_key: what introduces the secret; hexadecimal ones stay so
-    - person: the title, the script and the length; a first name ends as the
-      title's gender asks. Family names are mapped on their own, so later
-      mentions without the first name fit.
+    - person: the title, the script, the length and words like "van"; a first
+      name ends as the title's gender asks. Each part of a name is mapped on its
+      own, so later mentions of some parts fit.
     """
     e, k, digits = F.col("entity"), F.col("kind"), F.col("digits_")
     n = F.length(digits)
@@ -146,24 +160,29 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
         "original", F.when(k.isin("card", "phone", "ssn"), digits).when(k == "email", F.lower(e)).when(
             k == "ip", F.array_join(F.transform(F.split(e, r"\."), lambda x: x.cast("int").cast("string")), ".")).otherwise(e))
 
+    # A row for each word of a name, and one for any other entity.
+    df = df.withColumn("words_", F.when(k == "person", name_words(e)).otherwise(F.array(F.lit("")))).select(
+        "*", F.posexplode("words_").alias("nth_", "word_"))
+    word, family = F.col("word_"), F.col("nth_") == F.size("words_") - 1
+
     # The part of every entity that is permuted, and what stays beside it.
-    domain, words = F.substring_index(F.lower(e), "@", -1), F.split(F.regexp_extract(e, r"^\S+ (.*)$", 1), "(?<=[ -])")
+    domain = F.substring_index(F.lower(e), "@", -1)
     top = F.substring_index(domain, ".", -1)
     value = F.regexp_extract(e, r"""[:=]\s*["']?(.*)$""", 1)
     free = (F.when(k == "card", digits.substr(F.lit(2), n - 2))
             .when((k == "phone") & (n >= 10), F.concat(digits.substr(n - 8, F.lit(2)), digits.substr(-4, 4)))
             .when(k == "phone", digits.substr(-4, 4)).when(k == "ssn", digits)
             .when(k == "email", F.substring_index(F.lower(e), "@", 1)).when(k == "secret", value)
-            .when(k == "access_key", e.substr(5, 16)).when(k == "person", F.element_at(words, -1)).otherwise(""))
+            .when(k == "access_key", e.substr(5, 16)).when((k == "person") & family, word).otherwise(""))
     kept = (F.when(k == "card", digits.substr(1, 1))
             .when((k == "phone") & (n >= 10), F.concat_ws(" ", digits.substr(F.lit(1), n - 9), digits.substr(n - 6, F.lit(3))))
             .when(k == "phone", digits.substr(F.lit(1), n - 4)).when(k == "email", domain).otherwise(""))
     groups = F.when((k == "secret") & value.rlike("^[0-9a-fA-F]+$"), "hex").when(k == "person", "name").otherwise("text")
     df = with_permuted(df, "new_", free, groups, F.concat_ws(" ", k, kept), key)
 
-    # Addresses and full names have a second part: the domain, the first name.
+    # Addresses have a second part, the domain. First names are mapped like it.
     second = F.when(k == "email", domain.substr(F.lit(1), F.length(domain) - F.length(top) - 1)).when(
-        (k == "person") & (F.size(words) > 1), words[0].substr(F.lit(1), F.length(words[0]) - 1)).otherwise("")
+        (k == "person") & ~family & word.rlike(r"^(?:\p{Lu}|[dl]['’])"), F.regexp_replace(word, "[ -]$", "")).otherwise("")
     df = with_permuted(df, "second_", second, F.when(k == "person", "name").otherwise("text"), F.concat(k, F.lit(" 2")), key)
 
     for i, part in enumerate("abcd"):
@@ -179,14 +198,47 @@ def surrogates(found: DataFrame, key: str) -> DataFrame:
                .when(k == "phone", F.concat(digits.substr(F.lit(1), n - 4), new)).otherwise(new))
     script = F.when(e.rlike(r"\p{IsCyrillic}$"), 2).when(e.rlike(r"\p{IsGreek}$"), 3).otherwise(1)
     woman, man = (F.element_at(F.array(*map(F.lit, ENDINGS[g])), script) for g in ("woman", "man"))
-    first = F.when(F.size(words) > 1, F.concat("second_", F.when(e.rlike(f"^(?:{WOMEN})\\b"), woman).otherwise(man), words[0].substr(-1, 1))).otherwise("")
-    return df.select("entity", "kind", "original", (
+    ending = F.when(word.rlike(r"^\p{Lu}\."), "").when(e.rlike(f"^(?:{WOMEN})[.\\s]"), woman).when(e.rlike(f"^(?:{MEN})[.\\s]"), man).otherwise("")
+    name = F.when(family, new).when(F.col("second_") == "", word).otherwise(F.concat("second_", ending, F.regexp_extract(word, "[ -]$", 0)))
+    pieces = df.select("entity", "kind", "original", "nth_", (
         F.when(k.isin("card", "phone", "ssn"), in_format(e, numbers))
         .when(k == "email", F.concat(new, F.lit("@"), "second_", F.lit("."), top, F.lit(".example")))
         .when(k == "secret", F.concat(e.substr(F.lit(1), F.length(e) - F.length(value)), new))
         .when(k == "access_key", F.concat(e.substr(1, 4), new))
         .when(k == "ip", F.concat_ws(".", "a", "b", "c", "d"))
-        .when(k == "person", F.concat(F.regexp_extract(e, r"^\S+ ", 0), first, new))).alias("surrogate"))
+        .when(k == "person", F.concat(F.when(F.col("nth_") == 0, F.regexp_extract(e, f"^{TITLES}", 0)).otherwise(""), name))).alias("piece_"))
+    return pieces.groupBy("entity", "kind", "original").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("nth_", "piece_")))["piece_"], "").alias("surrogate"))
+
+
+def entities(texts: DataFrame) -> DataFrame:
+    """``(text_key_, mentions_, at, entity, part, title)`` for rows of ``(text_key_, text)``, equal ones once.
+
+    A part of a titled name is an entity wherever the text mentions it. It is
+    given as the first titled name that has the part, and the part's place
+    there; ``mentions_`` is the pattern that finds such parts, null without names.
+    """
+    found = texts.withColumn("entities_", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    parts = F.flatten(F.transform(F.filter("entities_", lambda e: e.rlike(f"^{TITLES}")), lambda e: F.transform(
+        name_words(e), lambda w, i: F.struct(F.regexp_replace(w, "[ -]$", "").alias("word"), e.alias("entity"), i.alias("part")))))
+    found = found.withColumn("parts_", F.filter(parts, lambda p: p["word"].rlike(f"^{NAME_PART}$")))
+    found = found.withColumn("mentions_", F.when(F.size("parts_") > 0, F.concat(
+        F.lit(r"|(?<![\p{L}\d])(?:"), F.array_join(F.array_distinct(F.col("parts_")["word"]), "|"), F.lit(r")(?![\p{L}\p{M}\d])"))))
+
+    def place(e: Column) -> Column:
+        title = F.regexp_extract(e, f"^{TITLES}", 0)
+        at = F.array_position(F.col("parts_")["word"], e.substr(F.length(title) + 1, F.length(e))).cast("int")
+        part = F.get("parts_", at - 1)
+        return F.when(at > 0, F.struct(part["entity"].alias("entity"), part["part"].alias("part"), title.alias("title"))).otherwise(whole(e))
+
+    def whole(e: Column) -> Column:
+        return F.struct(e.alias("entity"), F.lit(None).cast("int").alias("part"), F.lit("").alias("title"))
+
+    placed = F.when(F.col("mentions_").isNull(), F.transform("entities_", whole)).otherwise(
+        F.transform(F.regexp_extract_all("text", F.concat(F.lit(ANY), "mentions_"), F.lit(0)), place))
+    return (found.select("text_key_", "mentions_", placed.alias("placed_")).groupBy("text_key_")
+            .agg(F.any_value("mentions_").alias("mentions_"), F.any_value("placed_").alias("placed_"))
+            .select("text_key_", "mentions_", F.posexplode("placed_").alias("at", "placed_")).select("text_key_", "mentions_", "at", "placed_.*"))
 
 
 def collisions(known: DataFrame) -> DataFrame:
@@ -200,16 +252,17 @@ def collisions(known: DataFrame) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY, attempts: int = 4) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``n_entities``, their number.
 
+    People are known by a title. Where the same text mentions parts of their
+    names again, with or without one, it gets the same surrogates for them.
+
     All surrogates are checked before they are used; should two entities share
     one, another key is derived from ``key``. Null and empty texts stay as they
-    are with 0 entities. Columns called ``n_entities``, ``text_key_`` and
+    are with 0 entities. Columns called ``n_entities``, ``text_key_``, ``mentions_`` and
     ``new_entities_`` are replaced or dropped; others stay. Only texts with
     entities are shuffled, equal ones as often as they come.
     """
-    docs = docs.drop("n_entities", "new_entities_").withColumn("text_key_", F.when(F.col("text").rlike(ANY), F.sha2("text", 256)))
-    found = stored(docs.where("text_key_ is not null").select("text_key_", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("entities"))
-                   .groupBy("text_key_").agg(F.any_value("entities").alias("entities"))
-                   .select("text_key_", F.posexplode("entities").alias("at", "entity")), "entities")
+    docs = docs.drop("n_entities", "new_entities_", "mentions_").withColumn("text_key_", F.when(F.col("text").rlike(ANY), F.sha2("text", 256)))
+    found = stored(entities(docs.where("text_key_ is not null").select("text_key_", "text")), "entities")
     distinct = found.select("entity").distinct()
     for attempt in range(attempts):
         known = stored(surrogates(distinct, f"{key}\x1f{attempt}"), "surrogates")
@@ -217,9 +270,11 @@ def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY, attempts: int = 4)
             break
     else:
         raise ValueError(f"surrogates collide under {attempts} keys")
-    replaced = found.join(known.select("entity", "surrogate"), "entity").groupBy("text_key_").agg(
-        F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("new_entities_"))
-    text = F.array_join(F.zip_with(F.split("text", ANY), "new_entities_", lambda between, new: F.concat(between, F.coalesce(new, F.lit("")))), "")
+    part = F.regexp_replace(F.get(name_words(F.col("entity"), F.col("surrogate")), F.col("part")), "[ -]$", "")
+    new = F.when(F.col("part").isNull(), F.col("surrogate")).otherwise(F.concat("title", part))
+    replaced = found.join(known.select("entity", "surrogate"), "entity").withColumn("surrogate", new).groupBy("text_key_").agg(
+        F.any_value("mentions_").alias("mentions_"), F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("new_entities_"))
+    text = F.array_join(F.zip_with(F.split("text", F.concat(F.lit(ANY), F.coalesce("mentions_", F.lit("")))), "new_entities_", lambda between, new: F.concat(between, F.coalesce(new, F.lit("")))), "")
     changed = docs.where("text_key_ is not null").join(replaced, "text_key_").withColumns({"text": text, "n_entities": F.size("new_entities_")})
     columns = [f"`{c}`" for c in docs.columns if c != "text_key_"] + ["n_entities"]
     return docs.where("text_key_ is null").withColumn("n_entities", F.lit(0)).select(*columns).unionByName(changed.select(*columns))
