@@ -42,14 +42,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, bits)``; ``bits`` is the fingerprint as a signed long."""
+    """``(doc_id, row_key, bits)``; ``bits`` is the fingerprint as a signed long, ``row_key`` comes from ``docs`` or is null."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(x.as_py(), shingle_words) for x in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(bits.view(np.int64))], ["doc_id", "row_key", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of, "doc_id long, bits long")
+    row_key = F.col("row_key") if "row_key" in docs.columns else F.lit(None).cast("string").alias("row_key")
+    return docs.select(F.col("doc_id").cast("long"), row_key, F.col("text").cast("string")).mapInArrow(of, "doc_id long, row_key string, bits long")
 
 
 def flips(distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +132,13 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
             .groupBy("bucket").applyInPandas(meet, "a long, b long"))
 
 
+def with_component(known: DataFrame, distance: int) -> DataFrame:
+    """``known``, rows of distinct ``bits``, with a ``component`` that is the same for all that links reach."""
+    groups = connected_components(close_fingerprints(known, distance))
+    return known.join(groups.withColumnRenamed("id", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component_id", "bits")).drop("component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs``.
 
@@ -140,11 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     A component that has only null ids has a null ``component_id``. Columns
     other than ``doc_id`` and ``text`` are not read.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    known = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
-    groups = connected_components(close_fingerprints(known, distance))
-    known = known.join(groups.withColumnRenamed("id", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component_id", "bits"))
+    prints = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
+    known = with_component(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), distance)
     first = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = known.select("bits", "component").join(first, "component").select("bits", "component_id")
     return prints.join(found, "bits").select(
@@ -152,11 +157,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
+    """The rows of ``docs`` without near duplicates: one row of each group stays, that with the smallest ``doc_id``.
 
-    Of rows that repeat an id, one stays; so does one of a group without ids.
+    Rows are told apart by id and text, so different texts stay even if they
+    share an id or have none. A column called ``row_key`` is dropped.
     """
-    groups = near_duplicates(docs, shingle_words, distance)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("row_key", F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit("")))))
+    prints = stored(fingerprints(keyed.select("doc_id", "text", "row_key"), shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")).alias("first")
+    known = with_component(prints.groupBy("bits").agg(first), distance)
+    keep = known.groupBy("component").agg(F.min("first").alias("first")).select("first.row_key")
+    return keyed.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
