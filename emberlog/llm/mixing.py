@@ -44,19 +44,24 @@ def with_copies(docs: DataFrame, weights: Sequence[float], share: float, most: f
 
     A source's rate is its target over its size. Each document is taken
     floor(rate) times, and once more with the probability of the fraction,
-    decided by a hash of ``seed`` and ``doc_id``, so reruns agree. Null texts
-    and texts without words have size 0. Rows that repeat an id decide alike.
+    decided by a hash of ``seed``, ``doc_id`` and the text, so reruns agree. Rows
+    that repeat both are numbered, and each decides on its own. Null texts
+    and texts without words have size 0.
     Columns of ``docs`` with the names of the new ones are replaced.
     """
-    names = ["size", "source_size", "target", "copies"]
+    names = ["size", "source_size", "target", "copies", "drawn_by_", "nth_"]
     sized = docs.drop(*names).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = sized.withColumn("drawn_by_", F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"))
     targets = source_targets(sized.select("source", "size"), weights, share, most).withColumnRenamed("source", "its_source")
     if docs.select("source").distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source")
-            .withColumn("copies", (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")))
+    drawn = F.pmod(F.xxhash64("drawn_by_", "nth_"), F.lit(1 << 53)) / float(1 << 53)
+    # Maps and variants can't be hashed.
+    others = [F.col(f"`{c}`") for c, kind in docs.dtypes if c not in ("text", *names) and "map<" not in kind and "variant" not in kind]
+    numbered = sized.withColumn("nth_", F.row_number().over(Window.partitionBy("drawn_by_").orderBy(F.xxhash64(*others))))
+    return (numbered.join(targets, F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source")
+            .withColumn("copies", (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")).drop("drawn_by_", "nth_"))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int = 0) -> DataFrame:
