@@ -93,14 +93,14 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     """How many bytes each position shares with the one before it in ``order``, up to ``most`` or more.
 
     By Kasai's rule a position shares at least one byte less than its left
-    neighbour. So only positions whose left neighbours aren't paired alike are compared,
-    and the others follow from them.
+    neighbour. So only positions whose left neighbours aren't paired alike, or share
+    nothing with their partners, are compared, and the others follow from them.
     """
     n = len(text)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
     own = np.ones(n, bool)
-    own[1:] = (before[1:] != before[:-1] + 1) | (before[:-1] < 0) | (before[1:] < 0)
+    own[1:] = (before[1:] != before[:-1] + 1) | (before[:-1] < 0) | (before[1:] < 0) | (text[:-1] != text[before[1:] - 1])
     at = np.flatnonzero(own)
     shared, left = np.zeros(n, np.int64), at[before[at] >= 0]
     length = np.zeros(len(left), np.int64)
