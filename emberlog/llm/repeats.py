@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlog.llm.storage import stored
@@ -121,22 +121,25 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_segments(docs: DataFrame, length: int) -> DataFrame:
-    """``(anchor, n, doc, start, strings, bytes)``: text around anchors that occur more than once."""
+    """``(anchor, n, doc, key, start, strings, bytes)``: text around anchors that occur more than once.
+
+    Rows with the same ``doc`` and ``key`` are equal and give their segments once.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
                 hashes, starts, _ = anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8), length)
                 if len(hashes):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc)), pa.array(hashes.view(np.int64)), pa.array(starts.astype(np.int32))], ["doc", "anchor", "start"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), key)), pa.array(hashes.view(np.int64)), pa.array(starts.astype(np.int32))], ["key", "anchor", "start"])
 
-    found = docs.mapInArrow(find, "doc long, anchor long, start int")
+    found = docs.mapInArrow(find, "key long, anchor long, start int")
     often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
-    places = found.join(often, "anchor").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("places"))
+    places = found.join(often, "anchor").groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, places in zip(batch["doc"].to_pylist(), batch["text"], batch["places"]):
+            for doc, key, text, places in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), batch["text"], batch["places"]):
                 data = (text.as_py() or "").encode()
                 hashes, starts, ends = anchors(np.frombuffer(data, np.uint8), length)
                 at, n = (places.values.field(i).to_numpy() for i in (0, 1))
@@ -145,28 +148,31 @@ def repeated_segments(docs: DataFrame, length: int) -> DataFrame:
                 chosen, n = chosen[ok], n[ok]
                 pieces = [data[s: e + length - 1] for s, e in zip(starts[chosen].tolist(), ends[chosen].tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[chosen].view(np.int64)), pa.array(n), pa.array(np.full(len(chosen), doc)), pa.array(starts[chosen].astype(np.int64)),
-                    pa.array((ends - starts)[chosen].astype(np.int64)), pa.array(pieces, pa.binary())], ["anchor", "n", "doc", "start", "strings", "bytes"])
+                    pa.array(hashes[chosen].view(np.int64)), pa.array(n), pa.array(np.full(len(chosen), doc)), pa.array(np.full(len(chosen), key)), pa.array(starts[chosen].astype(np.int64)),
+                    pa.array((ends - starts)[chosen].astype(np.int64)), pa.array(pieces, pa.binary())], ["anchor", "n", "doc", "key", "start", "strings", "bytes"])
 
-    return docs.join(places, "doc").mapInArrow(cut, "anchor long, n long, doc long, start long, strings long, bytes binary")
+    return docs.join(places, "key").dropDuplicates(["key", "doc"]).mapInArrow(cut, "anchor long, n long, doc long, key long, start long, strings long, bytes binary")
 
 
 def repeats(docs: DataFrame, length: int) -> DataFrame:
-    """``(doc, start, end)``: stretches of documents made of strings of ``length`` bytes that start earlier elsewhere."""
+    """``(doc, key, start, end)``: stretches of documents made of strings of ``length`` bytes that start earlier elsewhere."""
     segments = stored(repeated_segments(docs, length), "segments")
     shards = max(1, segments.count() // SHARD)
     parts = F.ceil(F.col("n") / SHARD)
-    dealt = segments.withColumns({"shard": F.pmod(F.xxhash64("anchor"), F.lit(shards)), "part": F.when(parts > 1, F.concat_ws(
-        " ", "anchor", F.pmod(F.xxhash64("doc"), parts)))})
+    # Texts without an id are documents of their own, in the order of their keys.
+    own = F.when(F.col("doc") == NO_ID, F.col("key")).otherwise(0)
+    dealt = segments.withColumns({"own": own, "shard": F.pmod(F.xxhash64("anchor"), F.lit(shards)), "part": F.when(parts > 1, F.concat_ws(
+        " ", "anchor", F.pmod(F.xxhash64("doc", own), parts)))})
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc", "start"], ignore_index=True)
-        doc, start, strings = (rows[c].to_numpy() for c in ("doc", "start", "strings"))
+        rows = rows.sort_values(["doc", "own", "start", "key"], ignore_index=True)
+        doc, own, key, start, strings = (rows[c].to_numpy() for c in ("doc", "own", "key", "start", "strings"))
         same = pd.factorize(rows["bytes"])[0]
-        new = ~pd.Series(same).duplicated().to_numpy()
-        out = [pd.DataFrame({"doc": doc[~new], "start": start[~new], "end": (start + strings + length - 1)[~new]})]
+        earliest = np.unique(same, return_index=True)[1][same]
+        new = (doc == doc[earliest]) & (own == own[earliest]) & (start == start[earliest])
+        out = [pd.DataFrame({"doc": doc[~new], "key": key[~new], "start": start[~new], "end": (start + strings + length - 1)[~new]})]
         text = np.frombuffer(b"".join(rows["bytes"][new]), np.uint8)
-        doc, start, strings = doc[new], start[new], strings[new]
+        doc, own, key, start, strings = doc[new], own[new], key[new], start[new], strings[new]
         offset = np.cumsum(strings + length - 1) - (strings + length - 1)
         segment = np.repeat(np.arange(len(doc)), strings + length - 1)
         at = np.arange(len(text)) - offset[segment]
@@ -176,29 +182,34 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
         group[order] = np.cumsum(common_prefixes(text, order, length)[order] < length)
         # Positions follow the order of documents, so the first whole string of a group is the earliest.
         positions = np.flatnonzero(whole)
-        _, first = np.unique(group[positions], return_index=True)
+        _, first, its = np.unique(group[positions], return_index=True, return_inverse=True)
         later = whole.copy()
         later[positions[first]] = False
+        if len(np.unique(np.stack([doc, own]), axis=1).T) < len(np.unique(np.stack([doc, key]), axis=1).T):
+            # Several texts share an id; their strings at the same place are all first.
+            s, t, p = segment[positions], segment[positions[first][its]], positions[first][its]
+            later[positions[(doc[s] == doc[t]) & (own[s] == own[t]) & (start[s] + at[positions] == start[t] + at[p])]] = False
         later_runs = runs(later)
         i, j = later_runs[0], later_runs[1] - 1
-        out.append(pd.DataFrame({"doc": doc[segment[i]], "start": start[segment[i]] + at[i], "end": start[segment[i]] + at[j] + length}))
+        out.append(pd.DataFrame({"doc": doc[segment[i]], "key": key[segment[i]], "start": start[segment[i]] + at[i], "end": start[segment[i]] + at[j] + length}))
         if rows["part"].notna().any():  # other parts of this anchor have to be asked too
-            data, p = text.tobytes(), positions[first]
-            out.append(pd.DataFrame({"doc": doc[segment[p]], "start": start[segment[p]] + at[p], "string": [xxhash.xxh3_128_digest(data[x: x + length]) for x in p.tolist()]}))
-        return pd.concat(out).reindex(columns=["doc", "start", "end", "string"]).astype({"end": "Int64"}).replace({"string": {np.nan: None}})
+            data, p = text.tobytes(), positions[~later[positions]]
+            out.append(pd.DataFrame({"doc": doc[segment[p]], "own": own[segment[p]], "key": key[segment[p]], "start": start[segment[p]] + at[p], "string": [xxhash.xxh3_128_digest(data[x: x + length]) for x in p.tolist()]}))
+        return pd.concat(out).reindex(columns=["doc", "own", "key", "start", "end", "string"]).astype({"own": "Int64", "end": "Int64"}).replace({"string": {np.nan: None}})
 
-    found = stored(dealt.groupBy(F.when(F.col("part").isNull(), F.col("shard")).alias("s"), F.col("part").alias("p")).applyInPandas(sort, "doc long, start long, end long, string binary"), "repeats")
-    firsts = found.where("string is not null").select("doc", "start", "string")
+    found = stored(dealt.groupBy(F.when(F.col("part").isNull(), F.col("shard")).alias("s"), F.col("part").alias("p")).applyInPandas(sort, "doc long, own long, key long, start long, end long, string binary"), "repeats")
+    firsts = found.where("string is not null").select("doc", "own", "key", "start", "string")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         """Each part's first strings, looked up by binary search among those of all parts."""
-        rows = rows.sort_values(["string", "doc", "start"])
-        keys = rows["string"].to_numpy()
-        later = np.searchsorted(keys, keys, "left") < np.arange(len(keys))
-        return pd.DataFrame({"doc": rows["doc"][later], "start": rows["start"][later], "end": rows["start"][later] + length})
+        rows = rows.sort_values(["string", "doc", "own", "start", "key"], ignore_index=True)
+        strings = rows["string"].to_numpy()
+        place = rows[["doc", "own", "start"]].to_numpy()
+        later = (place != place[np.searchsorted(strings, strings, "left")]).any(axis=1)
+        return pd.DataFrame({"doc": rows["doc"][later], "key": rows["key"][later], "start": rows["start"][later], "end": rows["start"][later] + length})
 
-    merged = firsts.groupBy(F.pmod(F.xxhash64("string"), F.lit(max(1, firsts.count() // 100_000))).alias("s")).applyInPandas(merge, "doc long, start long, end long")
-    return found.where("string is null").select("doc", "start", "end").unionByName(merged)
+    merged = firsts.groupBy(F.pmod(F.xxhash64("string"), F.lit(max(1, firsts.count() // 100_000))).alias("s")).applyInPandas(merge, "doc long, key long, start long, end long")
+    return found.where("string is null").select("doc", "key", "start", "end").unionByName(merged)
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -207,9 +218,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Every byte goes that is covered by a string of ``length`` bytes which also
     starts earlier: in a document with a smaller ``doc_id``, or before in the same one.
     Strings are judged on the texts as they come. ``kept`` is what is left, as
-    bytes; a cut can fall inside a character. Null texts count as empty; a null ``doc_id`` comes
-    last. Rows with the same ``doc_id`` count as one document, in which strings at
-    the same place don't repeat each other.
+    bytes; a cut can fall inside a character. Null texts count as empty. Rows with the
+    same ``doc_id`` count as one document, in which strings at the same place don't
+    repeat each other, so equal rows keep the same. Rows without an id come last and are
+    documents of their own; of equal ones only the first keeps its text.
 
     Strings can only be equal if their anchors are, so text whose anchors occur
     once is never sorted. The rest is dealt out to shards by anchor; each shard is
@@ -217,21 +229,25 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     whose results are merged.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.col("text").cast("string"))
-    spans = repeats(texts, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = texts.withColumn("key", F.xxhash64("doc", "text"))
+    spans = repeats(texts, length).groupBy("key", "doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, spans in zip(batch["doc"].to_pylist(), batch["text"], batch["spans"]):
+            for doc, nth, text, spans in zip(batch["doc"].to_pylist(), batch["nth"].to_pylist(), batch["text"], batch["spans"]):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 if spans.is_valid:
                     for i, sign in ((0, 1), (1, -1)):
                         np.add.at(change, np.minimum(spans.values.field(i).to_numpy(), len(data)), sign)
+                if doc == NO_ID and nth > 1 and len(data) >= length:
+                    change[0] += 1 << 40  # more than all spans can end
                 gone = np.cumsum(change)[:-1] > 0
                 out.append((None if doc == NO_ID else doc, len(data), int(gone.sum()), len(runs(gone)[0]), data[~gone].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in list(zip(*out))[:-1]), pa.array([x[-1] for x in out], pa.binary())],
                                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    numbered = texts.withColumn("nth", F.row_number().over(Window.partitionBy("key", "doc").orderBy("key")))
+    return numbered.join(spans, ["key", "doc"], "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
