@@ -12,12 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.llm import inner_products, language, mixing, packing, repeats, simhash, surrogates, token_files, vector_graph
+from emberlog.llm import inner_products, language, middle, mixing, packing, repeats, shards, simhash, surrogates, token_files, vector_graph
 from emberlog.llm.storage import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 #: Sources weigh so much in turn; the mix holds 1.5 times all words, and no source more than twice its own.
 WEIGHTS, SHARE, MOST = (3, 1, 2), 1.5, 2.0
+SHARDS = 24
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -89,3 +90,18 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that occur earlier."""
     left = repeats.without_repeats(documents(spark, root, "doc_id", "text"), length=100)
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def documents_with_middle_last(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with checksums of the new text and of the one rebuilt from it."""
+    found = documents(spark, root, "doc_id", "text").withColumn("new", middle.middle_last("text", "doc_id"))
+    return found.select("doc_id", F.col("new.lines").alias("n"), "new.form", "new.prefix_chars", "new.middle_chars", "new.output_sha256",
+                        F.sha2(middle.middle_restored("new.output", "new.form"), 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and place of every document among 24 shards, and its shard once there are 25."""
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, root, "doc_id", "text").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    return shards.with_shards(docs, "doc_id", SHARDS).withColumn("grown_shard", shards.jump_shard("doc_id", SHARDS + 1))
