@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Families of closely related languages by ISO 639-1 code. A language that isn't listed is a family of its own.
@@ -133,15 +133,24 @@ def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
     return LanguageModel.fitted(x[order], languages[order])
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names.
-
-    Only ``text`` is looked at, all of it.
-    """
+def language_of(text: Column | str, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred`` and ``score``, from the whole text alone."""
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(x) for x in texts], columns=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("found_", predict(F.col("text").cast("string")))
-    return found.withColumns({"lang_pred": F.col("found_.lang_pred"), "score": F.col("found_.score")}).drop("found_")
+    return predict((F.col(text) if isinstance(text, str) else text).cast("string"))
+
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")])
+    return docs.select(row.alias("row"), language_of("text", model).alias("found")).select("row.*", "found.*")
+
+
+def in_a_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language, with ``lang`` as found and all other columns as they were."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = docs.select(row.alias("row"), language_of("text", model).alias("found")).where(F.col("found.lang_pred") != UNDETERMINED)
+    return found.select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row")).select("row.*")

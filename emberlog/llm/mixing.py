@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 #: Words are what ASCII white space separates.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Per-source tables of up to so many rows are sent to every task; larger ones are joined by shuffle.
-BROADCAST_SOURCES = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -39,6 +37,21 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         F.least("limit", level["level"] * F.col("weight")), "limit").alias("target"))
 
 
+def drawn(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
+    """``(row, size, source_size, target, copies)``; ``row`` holds the columns of ``docs``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text")
+    # Maps and variants can't be hashed.
+    others = [F.col(f"`{c}`") for c, kind in docs.dtypes if c != "text" and "map<" not in kind and "variant" not in kind]
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "source", size.alias("size"), draw.alias("draw"), F.xxhash64(*others).alias("order"))
+    targets = source_targets(docs.select("source", size.alias("size")), weights, share, most).withColumnRenamed("source", "its_source")
+    rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
+    chance = F.pmod(F.xxhash64("draw", "nth"), F.lit(1 << 53)) / float(1 << 53)
+    numbered = sized.withColumn("nth", F.row_number().over(Window.partitionBy("draw").orderBy("order")))
+    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+    return numbered.join(targets, F.col("source").eqNullSafe(F.col("its_source")), "left").select("row", "size", "source_size", "target", copies.alias("copies"))
+
+
 def with_copies(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int = 0) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -49,22 +62,11 @@ def with_copies(docs: DataFrame, weights: Sequence[float], share: float, most: f
     and texts without words have size 0.
     Columns of ``docs`` with the names of the new ones are replaced.
     """
-    names = ["size", "source_size", "target", "copies", "drawn_by_", "nth_"]
-    sized = docs.drop(*names).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    sized = sized.withColumn("drawn_by_", F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"))
-    targets = source_targets(sized.select("source", "size"), weights, share, most).withColumnRenamed("source", "its_source")
-    if docs.select("source").distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    drawn = F.pmod(F.xxhash64("drawn_by_", "nth_"), F.lit(1 << 53)) / float(1 << 53)
-    # Maps and variants can't be hashed.
-    others = [F.col(f"`{c}`") for c, kind in docs.dtypes if c not in ("text", *names) and "map<" not in kind and "variant" not in kind]
-    numbered = sized.withColumn("nth_", F.row_number().over(Window.partitionBy("drawn_by_").orderBy(F.xxhash64(*others))))
-    return (numbered.join(targets, F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source")
-            .withColumn("copies", (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int")).drop("drawn_by_", "nth_"))
+    new = ["size", "source_size", "target", "copies"]
+    return drawn(docs, weights, share, most, seed).select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in new], *new)
 
 
 def mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int = 0) -> DataFrame:
-    """The mix itself: the columns of ``docs``, each row as often as it is taken."""
-    taken = with_copies(docs, weights, share, most, seed).withColumn("copy", F.explode(F.expr("sequence(1, greatest(copies, 1))")))
-    return taken.where("copies > 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mix itself: ``docs`` with all its columns, each row as often as it is taken."""
+    taken = drawn(docs, weights, share, most, seed).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -10,14 +10,13 @@ put together anew.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.llm.storage import stored
 
-#: Take a secret of your own where surrogates must not be traceable.
-DEFAULT_KEY = "surrogates"
-
 #: Titles by gender, in Latin, Cyrillic and Greek script.
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|Госпожа|κυρία|Κυρία"
 MEN = "Mr|Sir|Herr|Monsieur|Señor|Sr|Signor|господин|Господин|κύριος|Κύριος"
@@ -249,18 +248,21 @@ def collisions(known: DataFrame) -> DataFrame:
             .where("originals > 1 or kept").drop("kept"))
 
 
-def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY, attempts: int = 4) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str | None = None, attempts: int = 4) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``n_entities``, their number.
 
     People are known by a title. Where the same text mentions parts of their
     names again, with or without one, it gets the same surrogates for them.
 
+    Whoever knows ``key`` can undo the replacement, so keep it secret. The same key gives the same
+    surrogates again; without one, each call draws its own and forgets it.
     All surrogates are checked before they are used; should two entities share
     one, another key is derived from ``key``. Null and empty texts stay as they
     are with 0 entities. Columns called ``n_entities``, ``text_key_``, ``mentions_`` and
     ``new_entities_`` are replaced or dropped; others stay. Only texts with
     entities are shuffled, equal ones as often as they come.
     """
+    key = key or secrets.token_hex(32)
     docs = docs.drop("n_entities", "new_entities_", "mentions_").withColumn("text_key_", F.when(F.col("text").rlike(ANY), F.sha2("text", 256)))
     found = stored(entities(docs.where("text_key_ is not null").select("text_key_", "text")), "entities")
     distinct = found.select("entity").distinct()
