@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.llm import language, mixing, packing, reports, simhash, surrogates
-from emberlog.llm.storage import stored
+from emberlog.llm.storage import arrow_batches, stored
+
+#: Texts that Python gets at a time, so that several stages' workers fit beside the JVM.
+BATCH_BYTES = 2 << 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with ``lang`` as found; null texts and texts without letters go."""
-    found = language.with_language(docs, language.fit(docs.where(~reports.held_out())))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return language.in_a_language(docs, language.fit(docs.where(~reports.held_out())))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,8 +25,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose personal data and secrets are replaced by surrogates; ``n_chars`` follows."""
-    return surrogates.with_surrogates(docs, surrogates.DEFAULT_KEY).withColumn(
+    """Documents whose personal data and secrets are replaced by surrogates; ``n_chars`` follows.
+
+    The key comes from the environment variable ``SURROGATE_KEY``; without it, each run has its own.
+    """
+    return surrogates.with_surrogates(docs, os.environ.get("SURROGATE_KEY")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -48,6 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``sf_dir``; each reads what the one before has written."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with arrow_batches(spark, BATCH_BYTES):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
     return docs
