@@ -57,6 +57,7 @@ def group_incidents(alerts: DataFrame, timeout_ms: int = RESOLVE_TIMEOUT_MS) ->
         F.min("triggered_at").alias("first_at"), F.max("triggered_at").alias("last_at"),
         (F.max("triggered_at") + F.lit(timeout_ms)).alias("resolved_at"),
         F.count_distinct("alert_id").alias("alerts"),
+        F.min("window_start").alias("span_start"), F.max("window_end").alias("span_end"),
         F.max("error_rate").alias("max_error_rate"),
         F.max(F.col("severity") == "CRITICAL").alias("any_critical"),
         F.max("group_wait_s").alias("group_wait_s"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,17 @@ def work_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints and intermediate tables live below it, so they
     survive the loss of any executor. The setting must point at storage
-    every node can reach.
+    every node can reach; only a session on a single machine can do without
+    and gets a temporary folder.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    directory = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example with SparkContext.setCheckpointDir)")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        directory = f"file://{tempfile.mkdtemp(prefix='emberlog-')}"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(directory)
     return directory.rstrip("/")
 
 

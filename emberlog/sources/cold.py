@@ -35,15 +35,18 @@ def _text_or_empty(v: Column, key: str) -> Column:
     return F.coalesce(J.text(J.get(v, key)), F.lit(""))
 
 
-def decode_cold_records(records: DataFrame, block_size: int = 100_000) -> DataFrame:
+def decode_cold_records(records: DataFrame, block_size: int = 100_000, event_times: bool = False) -> DataFrame:
     """Staging rows for every record, with ``broken`` marking the ones that are
     not a JSON object with a readable timestamp, and ``block`` numbering the
-    consumer block of the record within its partition."""
+    consumer block of the record within its partition. With ``event_times``
+    timestamps are read like those of hot records: in any form that events are
+    sent with, or else as the record's own time."""
     staged = J.parse_once(records.select("topic_partition", "record_offset", "record_ts",
                                          "record_value"), "record_value").drop("record_value")
     v = F.col("v")
-    staged = J.compute_once(staged, _ts=F.when(F.col("v_lead") == "{",
-                                                staging_timestamp(J.get(v, "timestamp"))))
+    sent = J.get(v, "timestamp")
+    time = TM.event_time(J.text(sent), F.col("record_ts")) if event_times else staging_timestamp(sent)
+    staged = J.compute_once(staged, _ts=F.when(F.col("v_lead") == "{", time))
     anomalous = J.get(v, "is_anomalous")
     out = staged.select(
         "topic_partition", "record_offset", "record_ts",

@@ -54,6 +54,7 @@ def decode_hot_records(records: DataFrame) -> DataFrame:
         J.text(J.get(v, "span_id")).alias("span_id"),
         J.text(J.get(v, "severity")).alias("severity"),
         J.text(J.get(v, "body")).alias("body"),
+        J.is_string(J.get(v, "body")).alias("body_is_text"),
         J.is_true(J.get(v, "is_anomalous")).alias("is_anomalous"),
         J.is_true(J.get(v, "is_metric")).alias("is_metric"),
         J.is_true(J.get(v, "is_security_flag")).alias("is_security_flag"),

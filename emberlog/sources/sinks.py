@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,17 +103,21 @@ def compact_day(spark: SparkSession, path: str, day: str, staging_root: str) ->
     replace_partitions(rows, path, LOG_PARTITIONS, [day], staging_root, LOG_FILES)
 
 
-def expire_table(spark: SparkSession, path: str, ts_col: str, now: datetime, ttl_seconds: int,
+def expire_table(spark: SparkSession, path: str, ts_col: str, now: datetime, ttl_seconds: int | Column,
                  staging_root: str, partitions: Sequence[str] = LOG_PARTITIONS) -> None:
     """Delete the rows whose time plus the retention is not after ``now``.
 
     Only first-level partitions that hold an expired row are touched: they
-    keep their other rows, or go if there are none.
+    keep their other rows, or go if there are none. The retention can depend on
+    the row. A table that a stream writes is refused: its commit log would go on naming
+    the old files, and its sink leaves out expired ones by itself.
     """
+    if path_exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream; set the retention of its sink")
     text = [T.StructField(f.name, T.StringType() if f.name in partitions else f.dataType)
             for f in spark.read.parquet(path).schema]
     table = spark.read.schema(T.StructType(text)).parquet(path)
-    expired = F.coalesce(F.col(ts_col) + F.make_dt_interval(secs=F.lit(ttl_seconds)) <= F.lit(now).cast("timestamp"), F.lit(False))
+    expired = F.coalesce(F.col(ts_col) + F.make_dt_interval(secs=ttl_seconds if isinstance(ttl_seconds, Column) else F.lit(ttl_seconds)) <= F.lit(now).cast("timestamp"), F.lit(False))
     first = partitions[0]
     touched = sorted(r[0] for r in table.where(expired).select(first).distinct().collect())
     if touched:

@@ -56,10 +56,13 @@ def touched_rows(logs: DataFrame, touched: DataFrame, days: list[str]) -> DataFr
 
 def start_cold_job(spark: SparkSession, records: DataFrame, logs_path: str, red_path: str,
                    checkpoint: str, now: datetime | None = None, trigger: dict | None = None,
-                   budget: int = DEFAULTS.cold_block_broken_budget):
-    """Keep the logs and RED tables current from the cold topic."""
+                   budget: int = DEFAULTS.cold_block_broken_budget, event_times: bool = False):
+    """Keep the logs and RED tables current from the cold topic.
+
+    ``event_times`` is for records that carry times as sent (see ``decode_cold_records``).
+    """
     clock: Column = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    decoded = C.decode_cold_records(records, DEFAULTS.cold_block_size)
+    decoded = C.decode_cold_records(records, DEFAULTS.cold_block_size, event_times)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

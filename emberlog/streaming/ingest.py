@@ -1,10 +1,10 @@
 """Streaming ingestion: newly landed JSON files and OTLP requests are
 validated, enriched and written to the hot, cold and dead-letter outputs.
 
-Each micro-batch is enriched once and written to the three outputs under a
-``batch=<id>`` partition with dynamic partition overwrite, so a batch
-replayed after a stop replaces exactly what it wrote before: outputs hold
-every event once per route, whatever the batch boundaries.
+Each micro-batch is enriched once and written to one table, partitioned by
+route. The file sink's commit log names the files of finished batches, and the
+jobs that read the table follow it: they get every event once per route,
+also when a batch runs again after a stop.
 """
 
 from __future__ import annotations
@@ -13,25 +13,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from emberlog.config import DEFAULT_NODE
-from emberlog.functions import json as J
-from emberlog.functions import time as TM
-from emberlog.operators.routing import as_given, enrich, is_cold, is_dlq, is_hot, with_routes
+from emberlog.config import DEFAULT_NODE, DEFAULTS
+from emberlog.operators.routing import enrich, with_routes
 from emberlog.plans.ingest import EVENT_COLUMNS, landed_events, otlp_events
-
-ROUTE_CODECS = {"hot": "snappy", "cold": "zstd", "dlq": "zstd"}
-
-# The enriched event as written to hot and cold outputs. All other fields that were sent follow it.
-EVENT_FIELDS = ["source", "source_ref", "trace_id", "span_id", "service_name", "severity",
-                "given_severity", "body", "timestamp", "given_timestamp", "ml_features", "resource_flat",
-                "validation_warning", "invalid_reason", "is_invalid", "is_metric", "is_anomalous",
-                "is_security_flag", "anomaly_reason", "aggregator_received_at", "aggregator_node"]
-DLQ_FIELDS = ["source", "source_ref", "trace_id", "span_id", "service_name", "given_severity",
-              "body", "invalid_reason", "anomaly_reason", "is_metric", "is_anomalous",
-              "is_security_flag", "raw",
-              "aggregator_received_at", "aggregator_node"]
+from emberlog.sources import routed as R
 
 
 def stream_events(landed: DataFrame, exports: DataFrame | None) -> DataFrame:
@@ -42,106 +28,23 @@ def stream_events(landed: DataFrame, exports: DataFrame | None) -> DataFrame:
     return part
 
 
-def with_stored_timestamp(enriched: DataFrame) -> DataFrame:
-    """Add ``given_timestamp`` as sent, and ``timestamp`` as text that every later
-    job can read: an ISO instant as sent, any other readable form as one, and
-    without either the time of receipt. Each step is computed once, as the next
-    one refers to it many times."""
-    given = F.col("given_timestamp")
-    timed = J.compute_once(enriched, given_timestamp=as_given("timestamp"))
-    timed = J.compute_once(timed, _time=TM.event_time(given, F.col("aggregator_received_at")))
-    resolved = F.concat(F.translate(TM.utc_text(F.col("_time")), " ", "T"), F.lit("Z"))
-    return timed.withColumn("timestamp", F.when(TM.parse_iso_instant(given).isNotNull(), given).otherwise(resolved))
-
-
-def other_fields() -> Column:
-    """The fields of the sent event that the written one doesn't have itself, as a JSON object."""
-    sent = F.expr("try_cast(ev AS map<string, variant>)")
-    return F.to_json(F.map_filter(sent, lambda name, _: ~name.isin(*EVENT_FIELDS)))
-
-
-def event_document(enriched: DataFrame) -> DataFrame:
-    """Columns of the written event: the fields as sent plus enrichment.
-    ``severity`` is the validated severity (INFO when absent); severity and
-    time as sent are kept as ``given_severity`` and ``given_timestamp``."""
-    return with_stored_timestamp(enriched).select(
-        "source", "source_ref", "received_at", "raw",
-        as_given("trace_id").alias("trace_id"), as_given("span_id").alias("span_id"),
-        "service_name", "severity", as_given("severity").alias("given_severity"),
-        as_given("body").alias("body"), "timestamp", "given_timestamp",
-        other_fields().alias("others"),
-        "ml_features", "resource_flat", "validation_warning", "invalid_reason", "is_invalid",
-        "is_metric", "is_anomalous", "is_security_flag", "anomaly_reason",
-        "aggregator_received_at", "aggregator_node")
-
-
-def route_records(enriched: DataFrame, route: str, batch_id: int) -> DataFrame:
-    """(key, value, written_at, position, hour, batch) records of one route output."""
-    cond = {"hot": is_hot(), "cold": is_cold(), "dlq": is_dlq()}[route]
-    value = F.to_json(F.struct(*(DLQ_FIELDS if route == "dlq" else EVENT_FIELDS)))
-    key = F.lit(None).cast("string") if route == "dlq" else F.col("trace_id")
-    if route != "dlq":  # its raw text has all fields already
-        joined = F.concat(value.substr(F.lit(1), F.length(value) - 1), F.lit(","), F.col("others").substr(F.lit(2), F.length("others")))
-        value = F.when(F.length("others") > 2, joined).otherwise(value)
-    return event_document(enriched.where(cond)).select(
-        key.alias("key"), value.alias("value"), F.col("received_at").alias("written_at"),
-        F.monotonically_increasing_id().alias("position"),
-        TM.utc_text(TM.utc_hour(F.col("received_at"))).substr(1, 13).alias("hour"), F.lit(batch_id).cast("long").alias("batch"))
-
-
-def write_routes(enriched: DataFrame, out_root: str, batch_id: int) -> None:
-    """Write the three route outputs of one batch, replacing any earlier
-    attempt of the same batch."""
-    enriched = enriched.persist()
-    for route, codec in ROUTE_CODECS.items():
-        (route_records(enriched, route, batch_id).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("compression", codec)
-         .partitionBy("hour", "batch").parquet(f"{out_root.rstrip('/')}/{route}"))
-    enriched.unpersist()
-
-
-def start_ingest_job(landed: DataFrame, exports: DataFrame | None, out_root: str,
+def start_ingest_job(landed: DataFrame, exports: DataFrame | None, out_path: str,
                      checkpoint: str, now: datetime | None = None, node: str = DEFAULT_NODE,
                      trigger: dict | None = None):
     """Enrich and route newly landed events continuously.
 
     ``now`` fixes the receive clock (for replays); by default each batch
-    stamps the current time.
+    stamps the current time. Files whose events are past every route's retention leave the commit log.
     """
     clock: Column = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    events = stream_events(landed, exports)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_routes(enrich(batch, clock, node), out_root, batch_id)
-
-    query = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    records = R.routed_records(enrich(stream_events(landed, exports), clock, node))
+    longest = max(DEFAULTS.retention.hot, DEFAULTS.retention.cold, DEFAULTS.retention.dlq)
+    query = (records.writeStream.format("parquet").partitionBy(*R.PARTITIONS).outputMode("append")
+             .option("path", out_path).option("checkpointLocation", checkpoint)
+             .option("compression", "zstd").option("retention", f"{longest}s"))
     return query.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-ROUTED_VALUE = T.StructType([T.StructField(c, T.StringType()) for c in
-                             ["source", "source_ref", "trace_id", "span_id", "service_name",
-                              "given_severity", "body", "invalid_reason", "anomaly_reason"]]
-                            + [T.StructField(c, T.BooleanType()) for c in
-                               ["is_metric", "is_anomalous", "is_security_flag"]])
-
-
-def read_routed(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows of the written outputs as (route, event identity, flags)."""
-    parts = []
-    for route in ROUTE_CODECS:
-        recs = spark.read.parquet(f"{out_root.rstrip('/')}/{route}")
-        v = F.from_json("value", ROUTED_VALUE).alias("v")
-        parts.append(recs.select(F.lit(route).alias("route"), v).select("route", "v.*"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select(
-        "route", "source", "source_ref", "trace_id", "span_id", "service_name",
-        F.col("given_severity").alias("severity"), "body", F.coalesce("invalid_reason", F.lit("")).alias("invalid_reason"),
-        F.coalesce("anomaly_reason", F.lit("")).alias("anomaly_reason"),
-        F.coalesce("is_metric", F.lit(False)).alias("is_metric"),
-        F.coalesce("is_anomalous", F.lit(False)).alias("is_anomalous"),
-        F.coalesce("is_security_flag", F.lit(False)).alias("is_security_flag"))
-
-
 def route_minute_counts(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
     """Streaming events per route and minute of receive time, emitted once a
     minute closes behind the watermark."""

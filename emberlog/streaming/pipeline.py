@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlog.sources import routed as R
 from emberlog.sources.sinks import existing
 from emberlog.streaming import cold, hot, ingest, notify
 from emberlog.streaming import sources as SRC
@@ -49,7 +50,7 @@ def topic_records(spark: SparkSession, cfg: PipelineConfig, route: str, path: st
     """Records of the hot or cold topic, from ``path`` or else from the ingestion job's output."""
     if path:
         return SRC.parquet_stream(spark, path, SRC.RECORD_SCHEMA, cfg.max_files_per_trigger)
-    return SRC.routed_records(spark, existing(spark, cfg.out(f"routes/{route}")), cfg.max_files_per_trigger)
+    return R.topic_records(R.stream_routes(spark, existing(spark, cfg.out("routes")), cfg.max_files_per_trigger), route)
 
 
 def start_all(spark: SparkSession, cfg: PipelineConfig) -> dict[str, StreamingQuery]:
@@ -68,7 +69,7 @@ def start_all(spark: SparkSession, cfg: PipelineConfig) -> dict[str, StreamingQu
         records = topic_records(spark, cfg, "cold", cfg.cold_path)
         started["cold"] = cold.start_cold_job(spark, records, cfg.out("logs"), cfg.out("red"),
                                               cfg.checkpoint("cold"), cfg.now,
-                                              trigger=cfg.trigger)
+                                              trigger=cfg.trigger, event_times=not cfg.cold_path)
     if "alerts" in cfg.jobs:
         records = topic_records(spark, cfg, "hot", cfg.hot_path)
         started["alerts"] = hot.start_alert_job(records, cfg.out("alerts"),

@@ -53,18 +53,6 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def routed_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """What the ingestion job writes to one of its outputs, as topic records.
-
-    A batch that ingestion writes again after a failure arrives again, as
-    records of a topic can.
-    """
-    schema = T.StructType.fromDDL("key string, value string, written_at timestamp, position long, hour string, batch long")
-    return parquet_stream(spark, path, schema, max_files_per_trigger).select(
-        F.col("batch").cast("int").alias("topic_partition"), F.col("position").alias("record_offset"),
-        F.col("written_at").alias("record_ts"), F.col("key").alias("record_key"), F.col("value").alias("record_value"))
-
-
 def kafka_records(spark: SparkSession, servers: str, topic: str,
                   starting_offsets: str = "latest",
                   max_offsets_per_trigger: int | None = None) -> DataFrame:
