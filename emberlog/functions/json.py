@@ -131,6 +131,13 @@ def parse_once(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
     return both.select("*", F.inline(F.array(parsed))).drop("_wrapped")
 
 
+def parse_whole(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON document, else NULL: trailing text counts as an error here too."""
+    check = F.crc32(text.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    return F.get(F.transform(F.array(wrapped), lambda w: F.when(F.try_variant_get(w, "$[1]", "bigint") == check, F.try_variant_get(w, "$[0]", "variant"))), F.lit(0))
+
+
 def as_sent(v: Column, raw: Column, jpath: Column, *keys: str) -> Column:
     """A field's text as sent: strings unquoted; numbers, objects and arrays
     as their JSON text in the order sent. Non-string values are read back

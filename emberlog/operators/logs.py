@@ -22,7 +22,7 @@ RED_PS = {"p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 def unwrap_service(name: Column) -> Column:
     """A JSON object text with a non-empty string ``name`` gives that name;
     any other text is kept as is."""
-    inner = J.get(F.try_parse_json(F.when(name.startswith("{"), name)), "name")
+    inner = J.get(J.parse_whole(F.when(name.startswith("{"), name)), "name")
     nested = F.when(J.is_string(inner), J.text(inner))
     return F.when(nested.isNotNull() & (nested != ""), nested).otherwise(name)
 
@@ -40,7 +40,7 @@ def project_logs(staging: DataFrame, now: Column) -> DataFrame:
 def latency_from_features(ml_features_text: Column) -> Column:
     """Numeric ``latency_ms`` from the stored feature JSON; 0 when missing,
     non-numeric or unparsable."""
-    v = J.get(F.try_parse_json(ml_features_text), "latency_ms")
+    v = J.get(J.parse_whole(ml_features_text), "latency_ms")
     return F.coalesce(J.number(v), F.lit(0.0))
 
 

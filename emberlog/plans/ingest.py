@@ -44,14 +44,19 @@ def landed_events(lines: DataFrame) -> DataFrame:
 
 
 def otlp_events(exports: DataFrame) -> DataFrame:
-    """OTLP log records as event rows with ``source`` and ``source_ref``."""
-    recs = otlp_as_events(flatten_exports(exports))
+    """OTLP log records as event rows with ``source`` and ``source_ref``.
+
+    A request that can't be read gives one unparsed row with its payload, so
+    that it reaches the dead letters.
+    """
+    recs = otlp_as_events(flatten_exports(exports, unreadable=True))
+    readable = F.col("unreadable").isNull()
+    place = F.when(readable, F.array(*[F.col(c).cast("string") for c in ("resource_index", "scope_index", "record_index")]))
     return (recs.withColumn("source", F.lit("otlp"))
-            .withColumn("source_ref", F.concat_ws(
-                ":", "export_id", F.col("resource_index").cast("string"),
-                F.col("scope_index").cast("string"), F.col("record_index").cast("string")))
-            .withColumn("parsed", F.lit(True))
-            .withColumn("raw", F.to_json("ev"))
+            .withColumn("source_ref", F.concat_ws(":", "export_id", place))
+            .withColumn("parsed", readable)
+            .withColumn("raw", F.coalesce("unreadable", F.to_json("ev")))
+            .withColumn("ev", F.when(readable, F.col("ev")))
             .withColumn("_jpath", F.lit("$")))
 
 

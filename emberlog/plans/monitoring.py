@@ -55,7 +55,7 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_alert_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return N.group_incidents(_alerts(spark, root)).drop("group_wait_s", "repeat_interval_s")
+    return N.group_incidents(_alerts(spark, root)).drop("group_wait_s", "repeat_interval_s", "span_start", "span_end")
 
 
 def notification_times(spark: SparkSession, root: str) -> DataFrame:

@@ -39,26 +39,38 @@ def _attribute_map(attrs: Column) -> Column:
     return F.map_from_entries(first)
 
 
-def flatten_otlp_logs(exports: DataFrame) -> DataFrame:
-    """One row per log record of every export request (repeats kept)."""
-    doc = F.try_parse_json("payload")
-    resources = exports.select(
-        "export_id", "received_at",
-        F.posexplode(F.try_variant_get(doc, "$.resourceLogs", "array<variant>"))
-        .alias("resource_index", "rl"))
+def flatten_otlp_logs(exports: DataFrame, unreadable: bool = False) -> DataFrame:
+    """One row per log record of every export request (repeats kept).
+
+    A payload that is not one whole JSON object has no records. With ``unreadable`` it
+    gives one row without any, and a column of that name holds the payload.
+    """
+    staged = J.parse_once(exports.select("export_id", "received_at", "payload"), "payload", "doc")
+    staged = staged.withColumn("unreadable", F.when(F.col("doc").isNull() | (F.col("doc_lead") != "{"), F.col("payload")))
+    if not unreadable:
+        staged = staged.where("unreadable is null")
+
+    def inside(parent: str, name: str) -> Column:
+        """The elements of a list, or one that is missing for an unreadable payload."""
+        found = F.try_variant_get(parent, f"$.{name}", "array<variant>")
+        return F.when(F.col("unreadable").isNull(), found).otherwise(F.array(F.lit(None).cast("variant")))
+
+    resources = staged.select(
+        "export_id", "received_at", "unreadable",
+        F.posexplode(inside("doc", "resourceLogs")).alias("resource_index", "rl"))
     resources = resources.withColumn(
         "res_attrs", F.coalesce(F.try_variant_get("rl", "$.resource.attributes", "array<variant>"),
                                 F.array()))
     scopes = resources.select(
-        "export_id", "received_at", "resource_index",
+        "export_id", "received_at", "unreadable", "resource_index",
         J.string_or_null(J.get(_attribute(F.col("res_attrs"), "service.name"), "stringValue"))
         .alias("service_name"),
         _value_text(_attribute(F.col("res_attrs"), "host.name")).alias("host_name"),
         _attribute_map(F.col("res_attrs")).alias("resource_attributes"),
-        F.posexplode(F.try_variant_get("rl", "$.scopeLogs", "array<variant>"))
+        F.posexplode(inside("rl", "scopeLogs"))
         .alias("scope_index", "sl"))
     records = scopes.select(
-        "*", F.posexplode(F.try_variant_get("sl", "$.logRecords", "array<variant>"))
+        "*", F.posexplode(inside("sl", "logRecords"))
         .alias("record_index", "lr"))
     lr = F.col("lr")
     time_ns = F.try_variant_get(lr, "$.timeUnixNano", "bigint")
@@ -81,7 +93,7 @@ def flatten_otlp_logs(exports: DataFrame) -> DataFrame:
         F.when(trace_id != "", trace_id).alias("trace_id"),
         F.when(span_id != "", span_id).alias("span_id"),
         _attribute_map(attrs).alias("attributes"),
-        "resource_attributes", "received_at")
+        "resource_attributes", "received_at", *(["unreadable"] if unreadable else []))
 
 
 def otlp_as_events(records: DataFrame) -> DataFrame:
