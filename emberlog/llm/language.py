@@ -140,7 +140,8 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(x) for x in texts], columns=["lang_pred", "score"])
 
-    return predict((F.col(text) if isinstance(text, str) else text).cast("string"))
+    # Called nondeterministic, or a filter on the result would run it a second time.
+    return predict.asNondeterministic()((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
