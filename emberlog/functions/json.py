@@ -138,21 +138,26 @@ def parse_whole(text: Column) -> Column:
     return F.get(F.transform(F.array(wrapped), lambda w: F.when(F.try_variant_get(w, "$[1]", "bigint") == check, F.try_variant_get(w, "$[0]", "variant"))), F.lit(0))
 
 
+#: A number outside strings, behind everything that is none.
+NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: Marks numbers that were made strings; a private character that texts don't hold before a number.
+MARK = "\ue000"
+
+
 def as_sent(v: Column, raw: Column, jpath: Column, *keys: str) -> Column:
     """A field's text as sent: strings unquoted; numbers, objects and arrays
-    as their JSON text in the order sent. Non-string values are read back
-    from the raw text at ``jpath`` (``$`` or ``$[i]`` for an array element);
-    they are rare, so the raw text is only re-read for them. Of a number that
-    is not a plain integer, the text beside its key is taken, because reading
-    it back would rewrite it (``1.50`` as ``1.5``)."""
+    as their JSON text in the order sent. Other values than strings and
+    integers are read back from the raw text at ``jpath`` (``$`` or ``$[i]`` for
+    an array element). Reading would rewrite numbers (``1.50`` as ``1.5``), so they
+    are made strings first. Such values are rare, so the raw text is only
+    re-read for them."""
     x = get(v, *keys)
-    path = F.concat(jpath, F.lit("." + ".".join(keys)))
-    beside = F.regexp_extract_all(raw, F.lit(rf'"{keys[-1]}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    token = F.element_at(F.filter(beside, lambda t: try_cast(t, "double") == F.try_variant_get(x, "$", "double")), 1)
-    return (F.when(is_string(x), text(x))
-            .when(is_number(x) & ~is_integer(x) & (F.size(beside) > 0), token)
-            .when(x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(False)),
-                  F.call_function("get_json_object", raw, path)))
+    place = F.concat(jpath, F.lit("." + ".".join(keys)))
+    quoted = F.regexp_replace(raw, NUMBER, f'$1"{MARK}$2"')
+    found = F.regexp_replace(F.call_function("get_json_object", quoted, place), f'"?{MARK}([0-9.eE+-]+)"?', "$1")
+    whole = F.coalesce(vtype(x) == F.lit("BIGINT"), F.lit(False))  # 200.00 is kept as an integer too, but as a decimal one
+    return (F.when(is_string(x) | whole, text(x))
+            .when(x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(False)), found))
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:

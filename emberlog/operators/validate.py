@@ -41,8 +41,8 @@ def invalid_reason(ev: Column) -> Column:
     return F.coalesce(service_reason(ev), span_id_reason(ev), trace_id_reason(ev))
 
 
-def normalized_service(ev: Column) -> Column:
-    """Service name used for keying.
+def normalized_service(ev: Column, raw: Column, jpath: Column) -> Column:
+    """Service name used for keying, of the event at ``jpath`` in ``raw``.
 
     With ``service.name`` present, a present flat ``service_name`` wins as
     sent (text, number text, or NULL for JSON null), else ``service.name``
@@ -52,7 +52,7 @@ def normalized_service(ev: Column) -> Column:
     nested = J.get(ev, "service", "name")
     flat = J.get(ev, "service_name")
     return (F.when(nested.isNotNull(),
-                   F.when(flat.isNotNull(), J.text(flat))
+                   F.when(flat.isNotNull(), J.as_sent(ev, raw, jpath, "service_name"))
                    .otherwise(F.coalesce(J.string_or_null(nested), F.lit("unknown"))))
             .otherwise(F.coalesce(J.string_or_null(flat), F.lit("unknown"))))
 
@@ -71,5 +71,5 @@ def validate(events: DataFrame, now: Column) -> DataFrame:
         F.when(injected, F.lit("timestamp_injected")).otherwise(F.lit("")).alias("validation_warning"),
         injected.alias("timestamp_injected"),
         F.when(sev.isNull(), F.lit("INFO")).otherwise(J.text(sev)).alias("severity"),
-        normalized_service(ev).alias("service_name"),
+        normalized_service(ev, F.col("raw"), F.col("_jpath")).alias("service_name"),
         now.alias("aggregator_received_at"))

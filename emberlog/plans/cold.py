@@ -17,7 +17,8 @@ from emberlog.functions import time as TM
 from emberlog.operators import logs as L
 from emberlog.operators import windows as W
 from emberlog.operators.alerts import is_error
-from emberlog.plans.hot import hot_events
+from emberlog.plans.hot import hot_events, window_events
+from emberlog.session import written_once
 from emberlog.sources import cold as C
 from emberlog.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def project_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def red_metrics_1m(spark: SparkSession, root: str) -> DataFrame:
-    return L.red_metrics(L.red_inputs(stored_logs(spark, root)))
+    return L.red_metrics(written_once(L.red_inputs(stored_logs(spark, root)), "red-inputs"))
 
 
 def approx_red_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,7 @@ def recent_logs_per_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_context_join(spark: SparkSession, root: str) -> DataFrame:
-    payloads = W.feature_payloads(hot_events(spark, root), F.lit(epoch_ms(DEFAULT_NOW)))
+    payloads = W.feature_payloads(window_events(hot_events(spark, root)), F.lit(epoch_ms(DEFAULT_NOW)))
     joined = L.context_join(payloads, stored_logs(spark, root), DEFAULTS.feature_window_sec,
                             DEFAULTS.context_limit)
     return joined.select("service_name", "window_start_epoch_ms",

@@ -14,6 +14,7 @@ from emberlog.config import DEFAULT_NOW, epoch_ms
 from emberlog.functions import time as TM
 from emberlog.operators import alerts as A
 from emberlog.operators import windows as W
+from emberlog.session import written_once
 from emberlog.sources.hot import HOT_COLUMNS
 from emberlog.sources.hot import decode_hot_records as decode_values
 from emberlog.sources.tables import read_table
@@ -23,6 +24,11 @@ def hot_events(spark: SparkSession, root: str) -> DataFrame:
     return decode_values(read_table(spark, root, "hot_records"))
 
 
+def window_events(hot: DataFrame) -> DataFrame:
+    """What the feature windows need of hot events, decoded once for all their aggregates."""
+    return written_once(hot.drop("topic_partition", "record_offset", "record_ts", "span_id", "body"), "window-events")
+
+
 def now_ms(now_ms_value: int | None = None) -> Column:
     return F.lit(now_ms_value if now_ms_value is not None else epoch_ms(DEFAULT_NOW)).cast("bigint")
 
@@ -93,7 +99,7 @@ def representative_traces_5m(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_payloads_5m(spark: SparkSession, root: str, now: int | None = None) -> DataFrame:
-    return W.feature_payloads(hot_events(spark, root), now_ms(now))
+    return W.feature_payloads(window_events(hot_events(spark, root)), now_ms(now))
 
 
 def payload_json(payloads: DataFrame) -> Column:

@@ -136,7 +136,7 @@ def validate_events(spark: SparkSession, root: str, now: datetime | None = None)
 
 def normalize_service_names(spark: SparkSession, root: str) -> DataFrame:
     ev = _parsed_events(spark, root)
-    return ev.select(*EVENT_KEY, normalized_service(F.col("ev")).alias("service_name"))
+    return ev.select(*EVENT_KEY, normalized_service(F.col("ev"), F.col("raw"), F.col("_jpath")).alias("service_name"))
 
 
 def _features(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by ``configure``. UTC everywhere: every timestamp in the
 # data model is an instant, and minute/hour/day buckets are UTC buckets.
@@ -48,3 +48,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared work folder and read back.
+
+    For reports that need the same decoded rows in several aggregates: the
+    source is read and parsed once, not once for each of them.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
