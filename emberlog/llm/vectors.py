@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What a vector must be to take part anywhere.
+USABLE = "embedding is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
+
 
 def vector_rows(vectors: DataFrame, convert: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``(vec_id, dims, norm, v)``: each vector after ``convert`` as bytes of 64-bit numbers.
@@ -16,8 +19,6 @@ def vector_rows(vectors: DataFrame, convert: Callable[[np.ndarray], np.ndarray])
     Vectors that are null or empty or hold null or non-finite components are
     left out.
     """
-    usable = "embedding is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [convert(x.values.to_numpy(zero_copy_only=False)) for x in batch["embedding"]]
@@ -26,7 +27,7 @@ def vector_rows(vectors: DataFrame, convert: Callable[[np.ndarray], np.ndarray])
                 pa.array([float(np.sqrt(x.astype(float) @ x.astype(float))) for x in found], pa.float64()),
                 pa.array([x.tobytes() for x in found], pa.binary())], ["vec_id", "dims", "norm", "v"])
 
-    return (vectors.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    return (vectors.where(USABLE).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
             .mapInArrow(pack, "vec_id long, dims int, norm double, v binary"))
 
 
