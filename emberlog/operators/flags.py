@@ -45,10 +45,14 @@ def flag_anomalies(events: DataFrame, th: AnomalyThresholds = AnomalyThresholds(
             .drop("_reason", "_sev"))
 
 
+def hash_bucket(text: Column) -> Column:
+    """0-99 from the first 8 hex digits of the text's MD5."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % F.lit(100)
+
+
 def sample_bucket(trace_id: Column, span_id: Column) -> Column:
     """0-99 from the first 8 hex digits of md5(trace_id ':' span_id)."""
-    key = F.concat(F.coalesce(trace_id, F.lit("")), F.lit(":"), F.coalesce(span_id, F.lit("")))
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") % F.lit(100)
+    return hash_bucket(F.concat(F.coalesce(trace_id, F.lit("")), F.lit(":"), F.coalesce(span_id, F.lit(""))))
 
 
 def sample_metrics(events: DataFrame, th: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:

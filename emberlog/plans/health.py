@@ -9,6 +9,7 @@ from emberlog.functions import json as J
 from emberlog.functions import time as TM
 from emberlog.operators import health as H
 from emberlog.operators import rollups as R
+from emberlog.operators import silence as SI
 from emberlog.operators.validate import validate
 from emberlog.plans.hot import feature_payloads_5m, hot_events
 from emberlog.plans.ingest import all_events, clock
@@ -41,3 +42,10 @@ def top_slow_endpoints(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     ev = F.col("ev")
     time = TM.event_time(J.text(J.get(ev, "timestamp")), F.col("received_at"))
     return H.slow_endpoints(events.select(TM.utc_hour(time).alias("hour"), "service_name", J.string_or_null(J.get(ev, "body")).alias("body")), k)
+
+
+def silent_services(spark: SparkSession, root: str) -> DataFrame:
+    """Times of over five minutes in which a service sent no event at all."""
+    events = validate(all_events(read_table(spark, root, "landed_json"), read_table(spark, root, "otlp_exports")).where("parsed"), clock())
+    arrivals = events.select(F.coalesce("service_name", F.lit("unknown")).alias("service_name"), "received_at").distinct()
+    return SI.silences(written_once(SI.arrival_gaps(written_once(arrivals, "arrivals")), "arrival-gaps"))

@@ -154,23 +154,42 @@ def anomaly_reasons_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("is_anomalous").cast("bigint")).alias("anomalous_events"))
 
 
+#: Hours are counted from far enough in the past that none is negative, and fit so many bits.
+HOUR_BITS, FIRST_HOUR = 24, 1 << 22
+
+
+def largest_before(hours: DataFrame) -> DataFrame:
+    """``(hour, before)``: the largest ``largest`` of all earlier hours, for those that have one.
+
+    The hours before one form a block of 2^n hours for each bit n set in its
+    number. So every hour takes the maximum of a few blocks, and none of them is found by
+    going through all hours in order.
+    """
+    levels = hours.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(HOUR_BITS - 1)))).withColumn("block", F.expr("shiftright(hour, level)"))
+    blocks = levels.groupBy("level", "block").agg(F.max("largest").alias("before"))
+    wanted = levels.where("block % 2 = 1").select("hour", "level", (F.col("block") - 1).alias("block"))
+    return wanted.join(blocks, ["level", "block"]).groupBy("hour").agg(F.max("before").alias("before"))
+
+
 def late_events(hot: DataFrame, window_sec: int = 60, delay_ms: int = 60_000,
                 bucket_sec: int = 1) -> DataFrame:
     """Events a streaming window would drop: delivered (in record-time order)
     after the watermark, the largest earlier event time minus the delay,
     reached the end of their window.
 
-    The running maximum is computed in two levels so no single task sees the
-    whole stream: a prefix maximum over per-bucket maxima (one row per bucket
-    of record time), then a running maximum within each bucket.
+    The running maximum is computed in levels so no single task sees the
+    whole stream: over the hours of record time, over the buckets of each hour,
+    and over the events of each bucket.
     """
     bucket = F.floor(F.unix_micros("record_ts") / F.lit(bucket_sec * 1_000_000)).cast("bigint")
     ev = hot.select("service_name", "event_time_ms", "record_ts", "topic_partition",
                     "record_offset", bucket.alias("_b"))
-    per_bucket = ev.groupBy("_b").agg(F.max("event_time_ms").alias("_bmax"))
-    before = per_bucket.select(
-        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prefix"))
+    hour = F.floor(F.col("_b") * bucket_sec / 3600).cast("bigint") + FIRST_HOUR
+    per_bucket = ev.groupBy("_b").agg(F.max("event_time_ms").alias("_bmax")).withColumn("hour", hour)
+    earlier = largest_before(per_bucket.groupBy("hour").agg(F.max("_bmax").alias("largest")))
+    same_hour = Window.partitionBy("hour").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.withColumn("_same_hour", F.max("_bmax").over(same_hour)).join(earlier, "hour", "left").select(
+        "_b", F.greatest("_same_hour", "before").alias("_prefix"))
     inside = Window.partitionBy("_b").orderBy("record_ts", "topic_partition", "record_offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     ranked = ev.join(before, "_b", "left").select(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import json as J
 from emberlog.functions import time as TM
+from emberlog.operators import dependencies as D
 from emberlog.operators import incidents as I
 from emberlog.operators.notify import group_incidents
 from emberlog.operators.validate import validate
 from emberlog.plans.hot import hot_events
-from emberlog.plans.ingest import all_events, clock
+from emberlog.plans.ingest import all_events, clock, enriched_events
+from emberlog.session import written_once
 from emberlog.sources.tables import read_table
 
 
@@ -33,3 +35,13 @@ def error_propagation(spark: SparkSession, root: str) -> DataFrame:
 def error_message_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Kinds of error messages of each service on the hot path, with first and last appearance."""
     return I.error_patterns(hot_events(spark, root))
+
+
+def failing_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which other services each service's messages name by hour, with errors and connection failures, over all landed events."""
+    events, ev = enriched_events(read_table(spark, root, "landed_json"), read_table(spark, root, "otlp_exports")).where("parsed"), F.col("ev")
+    time = TM.event_time(J.text(J.get(ev, "timestamp")), F.col("received_at"))
+    messages = written_once(events.select(
+        TM.utc_hour(time).alias("hour"), "service_name", J.text(J.get(ev, "severity")).alias("severity"), J.string_or_null(J.get(ev, "body")).alias("body"),
+        F.col("ml_features.connection_failure").alias("connection_failure")), "messages")
+    return D.named_services(messages.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("message")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import time as TM
 from emberlog.operators import alerts as A
-from emberlog.plans.hot import late_events
+from emberlog.plans.hot import FIRST_HOUR, largest_before, late_events
 from emberlog.sources.hot import decode_hot_records
 from emberlog.streaming import hot as HOT
 from emberlog.streaming import sources as SRC
@@ -103,3 +103,11 @@ def test_stream_alerts_equal_batch_without_late_rows(spark):
     assert len(got) == len(set(got))
     assert set(got) == want
     assert _run_alerts(spark, base) == got
+
+
+def test_largest_value_of_earlier_hours(spark):
+    """The hours are made up for the test; some are missing, and some lie before 1970."""
+    values = {h: (h * 7919) % 101 for h in [-5, -4, 0, 1, 2, 3, 7, 8, 100, 101, 492_000, 492_001, 492_007]}
+    hours = spark.createDataFrame([(h + FIRST_HOUR, v) for h, v in values.items()], "hour long, largest long")
+    got = {r.hour - FIRST_HOUR: r.before for r in largest_before(hours).collect()}
+    assert got == {h: max(v for k, v in values.items() if k < h) for h in values if h != -5}
