@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlog.llm.storage import stored
+from emberlog.llm.tokens import utf8
 
 #: Bytes whose hash can be an anchor, a multiple of eight; shorter ones recur by chance more often.
 ANCHOR = 40
@@ -128,30 +129,27 @@ def repeated_segments(docs: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                hashes, starts, _ = anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8), length)
+            for doc, key, text in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), batch["text"]):
+                hashes, starts, ends = anchors(np.frombuffer(utf8(text), np.uint8), length)
                 if len(hashes):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), key)), pa.array(hashes.view(np.int64)), pa.array(starts.astype(np.int32))], ["key", "anchor", "start"])
+                    yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(hashes), x)) for x in (doc, key)), pa.array(hashes.view(np.int64)), pa.array(starts.astype(np.int32)),
+                                                      pa.array((ends - starts).astype(np.int32))], ["doc", "key", "anchor", "start", "strings"])
 
-    found = docs.mapInArrow(find, "key long, anchor long, start int")
-    often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
-    places = found.join(often, "anchor").groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("places"))
+    found = stored(docs.mapInArrow(find, "doc long, key long, anchor long, start int, strings int"), "anchors")
+    often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
+    places = found.join(often, "anchor").groupBy("key", "doc").agg(F.collect_set(F.struct("anchor", "n", "start", "strings")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, key, text, places in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), batch["text"], batch["places"]):
-                data = (text.as_py() or "").encode()
-                hashes, starts, ends = anchors(np.frombuffer(data, np.uint8), length)
-                at, n = (places.values.field(i).to_numpy() for i in (0, 1))
-                chosen = np.searchsorted(starts, at).clip(max=max(0, len(starts) - 1))
-                ok = starts[chosen] == at if len(starts) else np.zeros(len(at), bool)
-                chosen, n = chosen[ok], n[ok]
-                pieces = [data[s: e + length - 1] for s, e in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+                data = utf8(text)
+                anchor, n, start, strings = (places.values.field(i).to_numpy().astype(np.int64) for i in range(4))
+                pieces = [data[s: s + many + length - 1] for s, many in zip(start.tolist(), strings.tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[chosen].view(np.int64)), pa.array(n), pa.array(np.full(len(chosen), doc)), pa.array(np.full(len(chosen), key)), pa.array(starts[chosen].astype(np.int64)),
-                    pa.array((ends - starts)[chosen].astype(np.int64)), pa.array(pieces, pa.binary())], ["anchor", "n", "doc", "key", "start", "strings", "bytes"])
+                    *(pa.array(c) for c in (anchor, n, np.full(len(n), doc), np.full(len(n), key), start, strings)), pa.array(pieces, pa.binary())],
+                    ["anchor", "n", "doc", "key", "start", "strings", "bytes"])
 
-    return docs.join(places, "key").dropDuplicates(["key", "doc"]).mapInArrow(cut, "anchor long, n long, doc long, key long, start long, strings long, bytes binary")
+    return docs.join(places, ["key", "doc"]).dropDuplicates(["key", "doc"]).mapInArrow(cut, "anchor long, n long, doc long, key long, start long, strings long, bytes binary")
 
 
 def repeats(docs: DataFrame, length: int) -> DataFrame:
@@ -236,7 +234,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             out = []
             for doc, nth, text, spans in zip(batch["doc"].to_pylist(), batch["nth"].to_pylist(), batch["text"], batch["spans"]):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                data = np.frombuffer(utf8(text), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 if spans.is_valid:
                     for i, sign in ((0, 1), (1, -1)):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlog.llm.storage import stored
-from emberlog.llm.tokens import tokenizer
+from emberlog.llm.tokens import tokenizer, utf8
 
 TAIL = "<q32s"
 INDEX = pa.schema([("doc_id", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.int64())])
@@ -36,9 +36,11 @@ DICTIONARY_BYTES, SAMPLE_DOCS, SAMPLE_CHARS = 64_000, 1_000, 16_000
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A dictionary for serialized ids, from a bounded sample of the shorter documents.
 
-    Too few samples to train on serve as the dictionary themselves.
+    The documents are chosen by their ids, several times as many as needed, before
+    any text is read. Too few samples to train on serve as the dictionary themselves.
     """
-    sample = (docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
+    one_in = F.lit(max(1, docs.count() // (4 * SAMPLE_DOCS)))
+    sample = (docs.where(F.pmod(F.xxhash64("doc_id", F.lit("dictionary")), one_in) == 0).where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCS))
     texts = [row.text for row in sample.collect()]
     ids = [tokenizer(tokenizer_path).encode(text) for text in texts]
@@ -80,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with store.open_output_stream(path) as out:
             while first is not None:
                 for doc, text in zip(first["doc_id"].to_pylist(), first["text"]):
-                    ids = encode(text.as_py()) + end
+                    ids = encode(utf8(text)) + end
                     out.write(frame := compress(ids))
                     at += len(frame)
                     index.append((doc, at, len(ids) // 4))

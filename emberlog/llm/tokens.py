@@ -7,6 +7,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Memory for remembered words in each Python worker, and what a word takes besides its text and ids.
 WORDS_BYTES, WORD_BYTES = 250_000_000, 160
@@ -14,6 +15,11 @@ WORDS_BYTES, WORD_BYTES = 250_000_000, 160
 POINT, SPECIAL = re.compile(rb"(?<=[a-z])(?=[.,])"), b"<|"
 
 
+def utf8(text: pa.StringScalar) -> bytes:
+    """A text's bytes as Arrow holds them, without a detour through a Python string; none for null."""
+    return text.as_buffer().to_pybytes() if text.is_valid else b""
+
+
 class WordTokenizer:
     """Encodes with a tokenizer that splits at white space and drops it.
 
@@ -36,9 +42,9 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian 32-bit numbers; none for null."""
-        data = (text or "").encode()
+    def encode(self, text: str | bytes | None) -> bytes:
+        """The ids of a text, or of its UTF-8 bytes, as little-endian 32-bit numbers; none for null."""
+        data = text if isinstance(text, bytes) else (text or "").encode()
         words = (data if SPECIAL in data else POINT.sub(b" ", data.lower())).split()
         known = self.known
         if new := [w for w in set(words) if w not in known]:
