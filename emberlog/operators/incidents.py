@@ -20,11 +20,12 @@ def within_spans(spans: DataFrame, events: DataFrame, keys: list[str]) -> DataFr
 
     A span takes part once for each time bin that it touches, and an event in its own bin, so
     the join has equal keys and a long span is spread over many of them. The exact bounds are
-    checked afterwards. Empty spans hold nothing.
+    checked afterwards. Empty spans hold nothing. Both sides are sorted: the size of events read
+    from compressed files looks small enough for Spark to send them all through its driver.
     """
     last = F.greatest(F.col("span_start"), F.col("span_end") - 1)
     binned = spans.withColumn("bin", F.explode(F.sequence(bin_of(F.col("span_start")), bin_of(last))))
-    met = events.withColumn("bin", bin_of(F.col("event_time_ms"))).join(binned, [*keys, "bin"])
+    met = events.withColumn("bin", bin_of(F.col("event_time_ms"))).join(binned.hint("merge"), [*keys, "bin"])
     return met.where("event_time_ms >= span_start and event_time_ms < span_end").drop("bin")
 
 
