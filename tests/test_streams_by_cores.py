@@ -2,7 +2,24 @@
 
 from emberlog.plans.ingest import enriched_events
 from emberlog.sources import routed as R
-from tests.helpers import event, lines
+from emberlog.streaming import hot as HOT
+from emberlog.streaming import sources as SRC
+
+from tests.helpers import event, hot_record, hot_records, lines
+
+
+def test_a_stream_keeps_its_state_in_a_partition_a_core(spark, tmp_path):
+    hot_records(spark, [hot_record(i, "2024-01-01T00:00:05Z") for i in range(9)]).coalesce(1).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        records = SRC.parquet_stream(spark, str(tmp_path / "in"), SRC.RECORD_SCHEMA)
+        query = HOT.start_alert_job(records, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), {"availableNow": True})
+        query.awaitTermination()
+        assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_the_text_of_a_routed_event_is_made_once(spark):
