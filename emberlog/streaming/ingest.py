@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from emberlog.config import DEFAULT_NODE, DEFAULTS
 from emberlog.operators.routing import enrich, with_routes
 from emberlog.plans.ingest import EVENT_COLUMNS, landed_events, otlp_events
+from emberlog.session import partitions_by_cores
 from emberlog.sources import routed as R
 
 
@@ -42,7 +43,8 @@ def start_ingest_job(landed: DataFrame, exports: DataFrame | None, out_path: str
     query = (records.writeStream.format("parquet").partitionBy(*R.PARTITIONS).outputMode("append")
              .option("path", out_path).option("checkpointLocation", checkpoint)
              .option("compression", "zstd").option("retention", f"{longest}s"))
-    return query.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    with partitions_by_cores(landed.sparkSession):
+        return query.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 def route_minute_counts(events: DataFrame, delay: str = "60 seconds") -> DataFrame:
@@ -64,4 +66,5 @@ def start_throughput_job(landed: DataFrame, exports: DataFrame | None, out_path:
     query = (route_minute_counts(enriched).writeStream.format("parquet")
              .option("path", out_path).option("checkpointLocation", checkpoint)
              .outputMode("append"))
-    return query.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    with partitions_by_cores(landed.sparkSession):
+        return query.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -1,5 +1,7 @@
 """How streams and routed records share out their work."""
 
+from pyspark.sql import functions as F
+
 from emberlog.plans.ingest import enriched_events
 from emberlog.sources import routed as R
 from emberlog.streaming import hot as HOT
@@ -22,6 +24,14 @@ def test_a_stream_keeps_its_state_in_a_partition_a_core(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_the_rows_of_one_file_are_decoded_by_several_tasks(spark, tmp_path):
+    hot_records(spark, [hot_record(i, "2024-01-01T00:00:05Z") for i in range(200)]).coalesce(1).write.parquet(str(tmp_path / "in"))
+    tasks = SRC.parquet_stream(spark, str(tmp_path / "in"), SRC.RECORD_SCHEMA).select(F.spark_partition_id().alias("task"))
+    query = tasks.writeStream.format("memory").queryName("tasks_of_one_file").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("tasks_of_one_file").distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_the_text_of_a_routed_event_is_made_once(spark):
     records = R.routed_records(enriched_events(lines(spark, [event()]), None))
     plan = records._jdf.queryExecution().optimizedPlan().toString()
