@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from emberlog.config import DEFAULTS
 from emberlog.functions import time as TM
 from emberlog.operators import logs as L
+from emberlog.session import partitions_by_cores
 from emberlog.sources import cold as C
 from emberlog.sources import sinks as S
 
@@ -31,12 +32,15 @@ def refresh_red(spark: SparkSession, touched: DataFrame, logs_path: str, red_pat
     """Recompute RED rows for the touched (minute, service) keys.
 
     The touched days, a handful per batch, become literal filters, so no other
-    day of either table is read; only they are rewritten. The new rows are
+    day of either table is read; only they are rewritten. Of the logs, files of earlier
+    or later batches are passed over by their times. The new rows are
     staged first because a job cannot overwrite files it is reading.
     """
     touched = touched.withColumn("day", TM.utc_day(F.col("window_start"))).persist()
-    days = [r[0] for r in touched.select("day").distinct().collect()]
-    fresh = L.red_metrics(touched_rows(S.read_logs(spark, logs_path), touched, days))
+    days, first, last = touched.agg(F.collect_set("day"), *[F.unix_micros(f("window_start")) for f in (F.min, F.max)]).first()
+    since, until = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
+    logs = S.read_logs(spark, logs_path).where((F.col("timestamp") >= since) & (F.col("timestamp") < until + F.expr("interval 1 minute")))
+    fresh = L.red_metrics(touched_rows(logs, touched, days))
     if S.path_exists(spark, red_path):
         existing = spark.read.schema(RED_SCHEMA).parquet(red_path).where(F.col("day").isin(days))
         fresh = fresh.unionByName(existing.join(touched.select(*RED_KEYS), RED_KEYS, "left_anti").drop("day"))
@@ -77,7 +81,8 @@ def start_cold_job(spark: SparkSession, records: DataFrame, logs_path: str, red_
         batch.unpersist()
 
     query = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return query.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    with partitions_by_cores(spark):
+        return query.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 def read_log_table(spark: SparkSession, logs_path: str) -> DataFrame:
