@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.operators import notify as N
+from emberlog.session import partitions_by_cores
 
 
 def incident_rows(alerts: DataFrame, delay: str = "10 minutes",
@@ -48,4 +49,5 @@ def start_notification_job(alerts: DataFrame, incidents_path: str, notices_path:
 
     query = (incident_rows(alerts, delay).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return query.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    with partitions_by_cores(alerts.sparkSession):
+        return query.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
