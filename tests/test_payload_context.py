@@ -32,3 +32,22 @@ def test_payloads_with_and_without_readable_logs(spark, tmp_path):
     assert bodies("with-logs") == {"checkout": ["checkout 0", "checkout 300"], "calm": [], "": [" 60"]}
     (tmp_path / "logs" / "day=2024-01-01" / "service_name=checkout" / "batch=-1" / "part-broken.parquet").write_bytes(b"made up for the test: no Parquet file")
     assert bodies("without-logs") == {"checkout": [], "calm": [], "": []}
+
+
+def test_only_the_days_of_anomalous_windows_are_listed(spark, tmp_path):
+    """Logs made up for the test lie on three days, anomalous windows on one."""
+    columns = [c.split() for c in sinks.LOG_DATA_SCHEMA.split(", ")]
+    logs = spark.createDataFrame([(START + timedelta(days=d), "checkout") for d in (-1, 0, 1)], "timestamp timestamp, service_name string")
+    table = str(tmp_path / "logs")
+    sinks.write_logs(logs.select("service_name", *[F.col(c) if c in logs.columns else F.lit(None).cast(t).alias(c) for c, t in columns]), table)
+
+    def context(day):
+        start = int((START + timedelta(days=day)).timestamp() * 1000)
+        payloads = spark.createDataFrame([("checkout", start, start + 300_000, (1,))],
+                                         "service_name string, window_start_epoch_ms bigint, window_end_epoch_ms bigint, metadata struct<anomaly_count:bigint>")
+        return HOT.context_logs(spark, payloads, table)
+
+    files = context(0).inputFiles()
+    assert files and all("day=2024-01-01" in f for f in files)
+    assert context(0).count() == 1
+    assert context(9).count() == 0
