@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from emberlog.functions import json as J
 from emberlog.operators.routing import enrich
 from emberlog.plans import ingest
+from emberlog.sources.hot import decode_hot_records
 from emberlog.sources.landed import explode_events
-from tests.helpers import NOW, event, lines
+from tests.helpers import NOW, event, hot_record, hot_records, lines
 
 
 def searches(df, column: str) -> int:
@@ -26,9 +27,10 @@ def test_fields_read_together_are_those_read_alone(spark):
             assert row[i:i + 2] == row[i + 2:i + 4]
 
 
-def test_enrichment_does_not_search_the_event_for_each_field(spark):
+def test_enrichment_and_hot_records_do_not_search_the_event_for_each_field(spark):
     enriched = enrich(explode_events(lines(spark, [event()])), F.lit(NOW).cast("timestamp"))
     assert searches(enriched.select("ml_features", "is_anomalous", "service_name"), "ev") == 0
+    assert searches(decode_hot_records(hot_records(spark, [hot_record(1, "2024-01-01T00:00:05Z", features={})])), "v") == 0
 
 
 def test_route_throughput_decodes_events_once(spark, tmp_path):
