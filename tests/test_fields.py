@@ -33,6 +33,12 @@ def test_enrichment_and_hot_records_do_not_search_the_event_for_each_field(spark
     assert searches(decode_hot_records(hot_records(spark, [hot_record(1, "2024-01-01T00:00:05Z", features={})])), "v") == 0
 
 
+def test_enrichment_reads_each_inner_object_once(spark):
+    enriched = enrich(explode_events(lines(spark, [event()])), F.lit(NOW).cast("timestamp"))
+    plan = enriched.select("ml_features", "resource_flat", "service_name")._jdf.queryExecution().optimizedPlan().toString()
+    assert "$['http.status_code']" not in plan and "$['host.name']" not in plan and "$.name" not in plan
+
+
 def test_route_throughput_decodes_events_once(spark, tmp_path):
     lines(spark, [event(), event(trace_id="x"), "made up for the test: no JSON"]).write.parquet(str(tmp_path / "landed_json.parquet"))
     spark.createDataFrame([], "export_id string, received_at timestamp, payload string").write.parquet(str(tmp_path / "otlp_exports.parquet"))
