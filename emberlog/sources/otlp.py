@@ -13,30 +13,29 @@ from pyspark.sql import functions as F
 from emberlog.functions import json as J
 
 
+#: A key/value list, read in one pass. A string value must have been sent as a string; the other kinds are taken as text.
+ATTRIBUTES = "array<struct<key: string, value: struct<stringValue: variant, intValue: string, doubleValue: string, boolValue: string>>>"
+
+
+def _attributes(v: str, path: str) -> Column:
+    """The key/value list at ``path``; empty if there is none."""
+    return F.coalesce(F.try_variant_get(v, path, ATTRIBUTES), F.array().cast(ATTRIBUTES))
+
+
 def _value_text(value: Column) -> Column:
     """Text of an OTLP AnyValue: the string, or the number or boolean as text."""
-    return F.coalesce(
-        J.string_or_null(J.get(value, "stringValue")),
-        J.text(J.get(value, "intValue")),
-        J.text(J.get(value, "doubleValue")),
-        J.text(J.get(value, "boolValue")))
+    return F.coalesce(J.string_or_null(value["stringValue"]), value["intValue"], value["doubleValue"], value["boolValue"])
 
 
 def _attribute(attrs: Column, key: str) -> Column:
     """The AnyValue of the first attribute named ``key`` in a key/value list."""
-    hit = F.filter(attrs, lambda a: F.try_variant_get(a, "$.key", "string") == F.lit(key))
-    return F.try_variant_get(F.get(hit, 0), "$.value", "variant")
+    return F.get(F.filter(attrs, lambda a: a["key"] == F.lit(key)), 0)["value"]
 
 
 def _attribute_map(attrs: Column) -> Column:
     """A key/value list as map<string,string>; the first of repeated keys wins."""
-    entries = F.transform(attrs, lambda a: F.named_struct(
-        F.lit("key"), F.try_variant_get(a, "$.key", "string"),
-        F.lit("value"), _value_text(F.try_variant_get(a, "$.value", "variant"))))
-    keys = F.transform(entries, lambda e: e["key"])
-    first = F.filter(entries, lambda e, i: e["key"].isNotNull()
-                     & (F.array_position(keys, e["key"]) == i + 1))
-    return F.map_from_entries(first)
+    first = F.filter(attrs, lambda a, i: a["key"].isNotNull() & (F.array_position(attrs["key"], a["key"]) == i + 1))
+    return F.map_from_entries(F.transform(first, lambda a: F.struct(a["key"].alias("key"), _value_text(a["value"]).alias("value"))))
 
 
 def flatten_otlp_logs(exports: DataFrame, unreadable: bool = False) -> DataFrame:
@@ -58,26 +57,23 @@ def flatten_otlp_logs(exports: DataFrame, unreadable: bool = False) -> DataFrame
     resources = staged.select(
         "export_id", "received_at", "unreadable",
         F.posexplode(inside("doc", "resourceLogs")).alias("resource_index", "rl"))
-    resources = resources.withColumn(
-        "res_attrs", F.coalesce(F.try_variant_get("rl", "$.resource.attributes", "array<variant>"),
-                                F.array()))
+    resources = resources.withColumn("res_attrs", _attributes("rl", "$.resource.attributes"))
+    resources = resources.withColumns({"service": _attribute(F.col("res_attrs"), "service.name"), "host": _attribute(F.col("res_attrs"), "host.name")})
     scopes = resources.select(
         "export_id", "received_at", "unreadable", "resource_index",
-        J.string_or_null(J.get(_attribute(F.col("res_attrs"), "service.name"), "stringValue"))
-        .alias("service_name"),
-        _value_text(_attribute(F.col("res_attrs"), "host.name")).alias("host_name"),
+        J.string_or_null(F.col("service.stringValue")).alias("service_name"),
+        _value_text(F.col("host")).alias("host_name"),
         _attribute_map(F.col("res_attrs")).alias("resource_attributes"),
         F.posexplode(inside("rl", "scopeLogs"))
         .alias("scope_index", "sl"))
     records = scopes.select(
         "*", F.posexplode(inside("sl", "logRecords"))
-        .alias("record_index", "lr"))
+        .alias("record_index", "lr")).withColumn("attrs", _attributes("lr", "$.attributes"))
     lr = F.col("lr")
     time_ns = F.try_variant_get(lr, "$.timeUnixNano", "bigint")
     observed_ns = F.try_variant_get(lr, "$.observedTimeUnixNano", "bigint")
     trace_id = J.text(J.get(lr, "traceId"))
     span_id = J.text(J.get(lr, "spanId"))
-    attrs = F.coalesce(F.try_variant_get(lr, "$.attributes", "array<variant>"), F.array())
     return records.select(
         "export_id",
         F.col("resource_index").cast("int").alias("resource_index"),
@@ -92,7 +88,7 @@ def flatten_otlp_logs(exports: DataFrame, unreadable: bool = False) -> DataFrame
         J.string_or_null(J.get(lr, "body", "stringValue")).alias("body"),
         F.when(trace_id != "", trace_id).alias("trace_id"),
         F.when(span_id != "", span_id).alias("span_id"),
-        _attribute_map(attrs).alias("attributes"),
+        _attribute_map(F.col("attrs")).alias("attributes"),
         "resource_attributes", "received_at", *(["unreadable"] if unreadable else []))
 
 

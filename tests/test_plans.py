@@ -3,7 +3,12 @@ the shuffle, filters pushed into the Parquet scan, one parse per record."""
 
 from __future__ import annotations
 
+import re
+
 from emberlog.plans import cold, hot, ingest
+from emberlog.plans.ingest import enriched_events
+from emberlog.sources.routed import routed_records
+from tests.helpers import event, lines
 
 
 def plan(df) -> str:
@@ -36,3 +41,11 @@ def test_each_record_is_parsed_once(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     text = plan(hot.alert_counters_1m(spark, small))
     assert "ReadSchema: struct<record_ts:timestamp,record_value:string>" in text
+
+
+def test_code_of_ingestion_is_short_enough_to_be_compiled(spark, capsys):
+    # The JVM interprets methods of 8000 bytes or more for ever.
+    exports = spark.createDataFrame([], "export_id string, received_at timestamp, payload string")
+    routed_records(enriched_events(lines(spark, [event()]), exports)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
