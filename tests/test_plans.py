@@ -7,6 +7,7 @@ import re
 
 from emberlog.plans import cold, hot, ingest
 from emberlog.plans.ingest import enriched_events
+from emberlog.sources.cold import decode_cold_records
 from emberlog.sources.routed import routed_records
 from tests.helpers import event, lines
 
@@ -49,3 +50,9 @@ def test_code_of_ingestion_is_short_enough_to_be_compiled(spark, capsys):
     routed_records(enriched_events(lines(spark, [event()]), exports)).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_texts_of_cold_records_are_read_in_one_pass(spark):
+    records = spark.createDataFrame([], "topic_partition int, record_offset bigint, record_ts timestamp, record_value string")
+    text = decode_cold_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.trace_id" not in text and "$.body" not in text
